@@ -38,6 +38,14 @@ def exact_mean(c) -> Column:
     return F.avg(exact(c))
 
 
+# Whole counts as narrow decimals, so a ratio of two keeps 14 fraction digits
+# (Spark cuts the scale of a decimal quotient when its operands are wide).
+COUNT = T.DecimalType(20, 0)
+# Means and ratios of rates, narrow enough for products and quotients to keep
+# at least nine fraction digits.
+RATE = T.DecimalType(24, 18)
+
+
 def to_double(c) -> Column:
     return col(c).cast(T.DoubleType())
 
@@ -51,6 +59,62 @@ def round_to(c, places: int) -> Column:
     return F.round(col(c), places).cast(T.DoubleType())
 
 
+def round_even_to(c, places: int) -> Column:
+    """Round half to even to ``places`` decimals and return a double.
+
+    Used where the measure is defined by array-library rounding, which sends
+    an exact tie of a mean to the even neighbour.
+    """
+    return F.bround(col(c), places).cast(T.DoubleType())
+
+
+# Veltkamp splitting constant (2**27 + 1) for exact products of doubles.
+_SPLITTER = 134217729.0
+
+
+def _split(a: Column):
+    c = F.lit(_SPLITTER) * a
+    hi = c - (c - a)
+    return hi, a - hi
+
+
+def _split_const(v: float):
+    c = _SPLITTER * v
+    hi = c - (c - v)
+    return hi, v - hi
+
+
+def round_half_even(c, places: int) -> Column:
+    """Round a double the way Python's ``round(x, places)`` does.
+
+    The decision uses the exact binary value of ``x * 10**places`` (a
+    two-product: rounded product plus its exact error, from native double
+    arithmetic), so 2.135, stored just below 2.135, rounds to 2.13; an
+    exact binary tie rounds to even.  Per-post measures are defined with this
+    rounding, and later measures build on the rounded values.
+    """
+    x = to_double(c)
+    scale = float(10**places)
+    prod = x * F.lit(scale)
+    xh, xl = _split(x)
+    ph, pl = _split_const(scale)
+    err = ((xh * F.lit(ph) - prod) + xh * F.lit(pl) + xl * F.lit(ph)) + xl * F.lit(pl)
+    down = F.floor(prod).cast(T.DoubleType())
+    at_half = (prod - down) == F.lit(0.5)
+    r = (
+        F.when(at_half & (err > 0), down + F.lit(1.0))
+        .when(at_half & (err < 0), down)
+        .otherwise(F.rint(prod))
+    )
+    return r / F.lit(scale)
+
+
+def round_scaled_even(c, places: int) -> Column:
+    """Round as array libraries do: ``rint(x * 10**places) / 10**places``."""
+    scale = float(10**places)
+    return F.rint(to_double(c) * F.lit(scale)) / F.lit(scale)
+
+
 def ratio(num, den) -> Column:
     """``num / den`` as a double, null when ``den`` is zero or either is null."""
     return F.try_divide(to_double(num), to_double(den))
@@ -71,6 +135,6 @@ def nan_to_null(c) -> Column:
 
 def pct_of_rows(condition: Column, places: int = 1) -> Column:
     """``round(100 * rows meeting condition / rows, places)`` for a group."""
-    hits = F.count_if(condition).cast(EXACT)
-    rows = F.count(F.lit(1)).cast(EXACT)
-    return round_to(F.lit(100).cast(EXACT) * hits / rows, places)
+    hits = F.count_if(condition).cast(COUNT)
+    rows = F.count(F.lit(1)).cast(COUNT)
+    return round_to(F.lit(100).cast(COUNT) * hits / rows, places)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
-from ..functions.numeric import round_to
+from ..functions.numeric import round_half_even
 from ..functions.text import content_format, date_from_iso_text, duration_seconds
 from ..sources import landing as LD
 
@@ -170,13 +170,13 @@ def youtube_rates(df: DataFrame) -> DataFrame:
     subs = F.col("subscriber_count")
     er = F.when(
         subs > 0,
-        round_to((F.col("like_count") + F.col("comment_count")) / subs, 5),
+        round_half_even((F.col("like_count") + F.col("comment_count")) / subs, 5),
     ).otherwise(F.lit(0.0))
-    reach = F.when(subs > 0, round_to(F.col("view_count") / subs, 4)).otherwise(
+    reach = F.when(subs > 0, round_half_even(F.col("view_count") / subs, 4)).otherwise(
         F.lit(0.0)
     )
     df = df.withColumns({"engagement_rate": er, "view_reach_ratio": reach})
-    wti = round_to(
+    wti = round_half_even(
         (F.col("duration_sec") / F.lit(600)) * F.col("engagement_rate") * F.lit(100), 4
     )
     return df.withColumn("watch_time_index", wti)
@@ -312,18 +312,18 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     te = F.col("total_engagements")
     er = F.coalesce(
         F.col("engagement_rate"),
-        F.when(followers > 0, round_to(te / followers, 5)),
+        F.when(followers > 0, round_half_even(te / followers, 5)),
     )
     vfr = F.coalesce(
         F.col("view_follower_ratio"),
-        F.when(followers > 0, round_to(F.col("view_count") / followers, 4)),
+        F.when(followers > 0, round_half_even(F.col("view_count") / followers, 4)),
     )
     watched = (F.col("duration_sec") * F.col("view_count")).cast(T.DoubleType()) * F.col(
         "watch_through_rate"
     )
     wt = F.coalesce(F.col("watch_time_total_sec"), watched.try_cast(LONG))
     rate = _rate_lookup(rules.tiktok_rate_per_engagement, F.col("tier"))
-    spend = F.coalesce(F.col("modeled_spend_usd"), round_to(te * rate, 2))
+    spend = F.coalesce(F.col("modeled_spend_usd"), round_half_even(te * rate, 2))
     df = df.withColumns(
         {
             "engagement_rate": er,
@@ -334,7 +334,7 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     )
     cpe = F.coalesce(
         F.col("cost_per_engagement"),
-        F.when(te > 0, round_to(F.col("modeled_spend_usd") / te, 4)).when(
+        F.when(te > 0, round_half_even(F.col("modeled_spend_usd") / te, 4)).when(
             te.isNotNull(), F.lit(0.0)
         ),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
-from ..functions.numeric import nan_to_null, round_to
+from ..functions.numeric import nan_to_null, round_half_even, round_scaled_even
 from ..functions.text import period_month
 
 
@@ -29,13 +29,13 @@ def modeled_spend_youtube(rules: C.Rules = C.DEFAULT) -> Column:
         F.try_element_at(_literal_map(rules.youtube_cpm_by_tier, T.DoubleType()), F.col("tier")),
         F.lit(float(rules.youtube_default_cpm)),
     )
-    return round_to((F.col("view_count") / F.lit(1000)) * rate, 2)
+    return round_half_even((F.col("view_count") / F.lit(1000)) * rate, 2)
 
 
 def cost_per_engagement() -> Column:
     """round(spend / engagements, 4) when engagements > 0, else 0; null operands null."""
     te = F.col("total_engagements")
-    return F.when(te > 0, round_to(F.col("modeled_spend_usd") / te, 4)).when(
+    return F.when(te > 0, round_half_even(F.col("modeled_spend_usd") / te, 4)).when(
         te.isNotNull(), F.lit(0.0)
     )
 
@@ -134,7 +134,7 @@ def normalize_tiktok(
     watch-time index round(duration / 600 * ER * 100, 4).  Engagements,
     spend and CPE pass through.
     """
-    wti = round_to(
+    wti = round_scaled_even(
         (F.col("duration_sec") / F.lit(600)) * F.col("engagement_rate") * F.lit(100), 4
     )
     df = measured.withColumns(

@@ -45,7 +45,7 @@ def platform_totals(analytics: DataFrame) -> DataFrame:
         F.coalesce(F.col("video_count"), zero).cast(LONG).alias("video_count"),
         F.coalesce(F.col("total_views"), zero).alias("total_views"),
         F.coalesce(F.col("total_engagements"), zero).alias("total_engagements"),
-        to_double(F.lit(100).cast(EXACT) * F.col("_er")).alias("avg_er_pct"),
+        (F.lit(100.0) * to_double("_er")).alias("avg_er_pct"),
         to_double(F.coalesce(F.col("_spend"), F.lit(0).cast(EXACT))).alias("total_spend"),
         to_double("_cpe").alias("avg_cpe"),
     ).orderBy(order)
@@ -61,13 +61,13 @@ def program_totals(analytics: DataFrame) -> DataFrame:
     )
     blended = F.when(
         F.col("total_engagements") != 0,
-        F.col("_spend") / F.col("total_engagements").cast(EXACT),
-    ).otherwise(F.lit(0).cast(EXACT))
+        to_double("_spend") / to_double("total_engagements"),
+    ).otherwise(F.lit(0.0))
     return g.select(
         "total_views",
         "total_engagements",
         to_double("_spend").alias("total_spend"),
-        to_double(blended).alias("blended_cpe"),
+        blended.alias("blended_cpe"),
     )
 
 
@@ -190,14 +190,14 @@ def readout_summary(analytics: DataFrame, scorecard: DataFrame) -> DataFrame:
     )
     blended = F.when(
         F.col("total_engagements") != 0,
-        F.col("_spend_total") / F.col("total_engagements").cast(EXACT),
-    ).otherwise(exact0)
+        to_double("_spend_total") / to_double("total_engagements"),
+    ).otherwise(F.lit(0.0))
     yt, tt = to_double("_yt"), to_double("_tt")
     return g.select(
         "total_views",
         "total_engagements",
         to_double("_spend_total").alias("total_spend"),
-        to_double(blended).alias("blended_cpe"),
+        blended.alias("blended_cpe"),
         F.col("scale_count").cast(LONG),
         F.col("cut_count").cast(LONG),
         to_double("_cut").alias("cut_spend"),

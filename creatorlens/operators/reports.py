@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from .. import config as C
 from ..functions.numeric import (
     EXACT,
+    RATE,
+    round_even_to,
     exact,
     exact_mean,
     exact_sum,
@@ -98,8 +100,8 @@ def platform_summary(analytics: DataFrame) -> DataFrame:
         "period_month",
         "total_views",
         "total_engagements",
-        round_to("_er", 4).alias("avg_er"),
-        round_to("_spend", 4).alias("total_spend"),
+        round_even_to("_er", 4).alias("avg_er"),
+        round_even_to("_spend", 4).alias("total_spend"),
         F.col("video_count").cast(LONG),
         F.col("creator_count").cast(LONG),
     ).orderBy("platform", "period_month")
@@ -295,14 +297,14 @@ def engagement_alerts(
     )
     w = Window.partitionBy(*keys).orderBy(F.col("period_month").asc_nulls_first())
     m = monthly.withColumn("_prev", F.lag("_cur", 1).over(w)).where(F.col("_prev").isNotNull())
-    cur, prev = F.col("_cur"), F.col("_prev")
-    change = F.when(
-        prev != 0,
-        F.round((F.lit(100).cast(EXACT) * (cur - prev)) / prev, 1),
-    )
+    cur, prev = F.col("_cur").cast(RATE), F.col("_prev").cast(RATE)
+    # (cur - prev) / prev first, then * 100: narrow decimals keep nine or
+    # more fraction digits, so the half-away-from-zero rounding is exact.
+    change = F.when(prev != 0, F.round(((cur - prev) / prev) * F.lit(100), 1))
+    ratio = T.DecimalType(6, 4)
     status = (
-        F.when(cur < prev * F.lit(rules.alert_declining_ratio).cast(EXACT), F.lit(C.ALERT_DECLINING))
-        .when(cur < prev * F.lit(rules.alert_slight_ratio).cast(EXACT), F.lit(C.ALERT_SLIGHT))
+        F.when(cur < prev * F.lit(rules.alert_declining_ratio).cast(ratio), F.lit(C.ALERT_DECLINING))
+        .when(cur < prev * F.lit(rules.alert_slight_ratio).cast(ratio), F.lit(C.ALERT_SLIGHT))
         .otherwise(F.lit(C.ALERT_STABLE))
     )
     if markers:
@@ -335,7 +337,9 @@ def creator_profile(youtube_latest: DataFrame) -> DataFrame:
         exact_mean("view_count").alias("_v"), exact_mean("engagement_rate").alias("_er")
     )
     return g.select(
-        "creator_handle", round_to("_v", 4).alias("avg_views"), round_to("_er", 4).alias("avg_er")
+        "creator_handle",
+        round_even_to("_v", 4).alias("avg_views"),
+        round_even_to("_er", 4).alias("avg_er"),
     )
 
 
@@ -348,9 +352,9 @@ def tier_profile(tiktok_latest: DataFrame) -> DataFrame:
     )
     return g.select(
         "tier",
-        round_to("_er", 4).alias("avg_er"),
-        round_to("_vfr", 4).alias("avg_view_follower_ratio"),
-        round_to("_cpe", 4).alias("avg_cpe"),
+        round_even_to("_er", 4).alias("avg_er"),
+        round_even_to("_vfr", 4).alias("avg_view_follower_ratio"),
+        round_even_to("_cpe", 4).alias("avg_cpe"),
     )
 
 

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config as C
-from ..functions.numeric import EXACT, exact_mean, exact_sum, pct_of_rows, round_to, to_double
+from ..functions.numeric import (
+    EXACT,
+    exact_mean,
+    exact_sum,
+    pct_of_rows,
+    round_even_to,
+    round_half_even,
+    round_to,
+)
 
 LONG = T.LongType()
 ROLLUP_KEYS = ["creator_handle", "platform", "tier", "campaign"]
@@ -56,11 +64,11 @@ def creator_rollup(analytics: DataFrame) -> DataFrame:
         F.col("total_videos").cast(LONG),
         F.col("total_views").cast(LONG),
         F.col("total_engagements").cast(LONG),
-        round_to("_er", 5).alias("avg_er"),
-        round_to("_reach", 5).alias("avg_reach_ratio"),
-        round_to("_spend", 5).alias("total_spend"),
-        round_to("_cpe", 5).alias("avg_cpe"),
-        round_to("_wti", 5).alias("avg_wti"),
+        round_even_to("_er", 5).alias("avg_er"),
+        round_even_to("_reach", 5).alias("avg_reach_ratio"),
+        round_even_to("_spend", 5).alias("total_spend"),
+        round_even_to("_cpe", 5).alias("avg_cpe"),
+        round_even_to("_wti", 5).alias("avg_wti"),
         "pct_strong_er",
     )
 
@@ -98,7 +106,7 @@ def performance_score(rules: C.Rules = C.DEFAULT) -> Column:
     )
     missing = er.isNull() | reach.isNull() | wti.isNull()
     return F.when(missing, F.lit(None).cast(T.DoubleType())).otherwise(
-        round_to(F.lit(100.0) * raw, 1)
+        round_half_even(F.lit(100.0) * raw, 1)
     )
 
 

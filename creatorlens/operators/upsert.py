@@ -3,7 +3,7 @@
 A post's newest state is its normalized row from the greatest snapshot that
 holds it; inside one snapshot the greater view count, then like count, wins
 and remaining ties are broken by the row's other values so the choice is
-deterministic.  Picking that row is a maximum over a total order, so merging
+deterministic (greatest first, nulls losing).  Picking that row is a maximum over a total order, so merging
 snapshots one at a time in any order, or one twice, gives the same table as
 merging all at once.  The same function serves a batch rebuild, an
 incremental merge (old table plus new rows) and the streaming ingest.
@@ -21,6 +21,14 @@ from .normalize import normalize_tiktok, normalize_youtube
 
 UPSERT_COLUMNS = S.ANALYTICS_COLUMNS + ["snapshot_name"]
 
+# The newest-state order: greater snapshot, then views, then likes, then the
+# remaining columns, so the same row wins however the rows are grouped.
+NEWEST_ORDER = ["snapshot_name", "view_count", "like_count"] + [
+    c
+    for c in S.ANALYTICS_COLUMNS
+    if c not in ("platform", "video_id", "view_count", "like_count")
+]
+
 
 def normalized_youtube_snapshots(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     """Every YouTube snapshot normalized, with its snapshot name."""
@@ -39,15 +47,7 @@ def newest_per_post(rows: DataFrame) -> DataFrame:
     a row-number limit of one lets Spark keep only the best row per key in
     each task before the shuffle.
     """
-    order = [
-        F.col("snapshot_name").desc_nulls_last(),
-        F.col("view_count").desc_nulls_last(),
-        F.col("like_count").desc_nulls_last(),
-    ] + [
-        F.col(c).asc_nulls_first()
-        for c in S.ANALYTICS_COLUMNS
-        if c not in ("platform", "video_id", "view_count", "like_count")
-    ]
+    order = [F.col(c).desc_nulls_last() for c in NEWEST_ORDER]
     w = Window.partitionBy("platform", "video_id").orderBy(*order)
     return (
         rows.where(F.col("video_id").isNotNull())
