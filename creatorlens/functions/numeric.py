@@ -96,14 +96,16 @@ def round_half_even(c, places: int) -> Column:
     x = to_double(c)
     scale = float(10**places)
     prod = x * F.lit(scale)
+    down = F.floor(prod).cast(T.DoubleType())
+    # Only a product that lands exactly on .5 needs its rounding error; the
+    # first branch settles every other row without computing it.
     xh, xl = _split(x)
     ph, pl = _split_const(scale)
     err = ((xh * F.lit(ph) - prod) + xh * F.lit(pl) + xl * F.lit(ph)) + xl * F.lit(pl)
-    down = F.floor(prod).cast(T.DoubleType())
-    at_half = (prod - down) == F.lit(0.5)
     r = (
-        F.when(at_half & (err > 0), down + F.lit(1.0))
-        .when(at_half & (err < 0), down)
+        F.when((prod - down) != F.lit(0.5), F.rint(prod))
+        .when(err > 0, down + F.lit(1.0))
+        .when(err < 0, down)
         .otherwise(F.rint(prod))
     )
     return r / F.lit(scale)

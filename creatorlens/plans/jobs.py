@@ -29,6 +29,16 @@ def _out(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the written table.
+
+    Cuts the lineage: later steps read the stored rows instead of
+    recomputing them, and a lost executor costs a re-read, not a rerun.
+    """
+    sinks.write_table(df, path)
+    return spark.read.parquet(path)
+
+
 # -- TikTok ingest --------------------------------------------------------------
 
 def run_tiktok_ingest(
@@ -126,8 +136,7 @@ def run_modeling(
         ingest.tiktok_measures(tiktok_raw.where(F.col("snapshot_name") == tt_name), rules),
         rules,
     )
-    sinks.write_table(normalize.build_analytics(yt, tt), _out(out_dir, "analytics"))
-    analytics = spark.read.parquet(_out(out_dir, "analytics"))
+    analytics = materialize(spark, normalize.build_analytics(yt, tt), _out(out_dir, "analytics"))
     sinks.write_table(
         scoring.creator_scorecard(analytics, rules), _out(out_dir, "creator_scorecard")
     )
@@ -213,8 +222,9 @@ def run_campaign_refresh(
         dropouts_path=_out(out_dir, "youtube_pull_dropouts"), rules=rules,
     )
     youtube_raw = youtube_table(spark, youtube_base, youtube_dir)
-    scorecard = run_modeling(spark, youtube_raw, tiktok_raw, out_dir, rules)
+    run_modeling(spark, youtube_raw, tiktok_raw, out_dir, rules)
     analytics = spark.read.parquet(_out(out_dir, "analytics"))
+    scorecard = spark.read.parquet(_out(out_dir, "creator_scorecard"))
     run_report_views(spark, analytics, _out(out_dir, "views"), rules)
     return run_readout(spark, analytics, scorecard, _out(out_dir, "readout"), rules)
 

@@ -10,13 +10,10 @@ write under a fresh folder inside the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import ingest, normalize, readout, reports, scoring
-from ..operators import upsert as U
 from ..session import new_work_dir
-from ..sources import landing as LD
 from ..sources import snapshots
 from ..sources.tables import (
     API_LANDING,
@@ -312,17 +309,23 @@ def creator_scorecard_run(spark, root):
     )
 
 
+def _written_analytics(spark, root, out: str) -> DataFrame:
+    """Analytics written once under ``out``, so every later table reads it."""
+    return jobs.materialize(spark, analytics(spark, root), f"{out}/analytics")
+
+
 def report_views_run(spark, root):
     """Reporting stage: registers and exports the eight views; row counts."""
     out = new_work_dir(spark, "report_views")
-    return jobs.run_report_views(spark, analytics(spark, root), out)
+    return jobs.run_report_views(spark, _written_analytics(spark, root, out), out)
 
 
 def readout_run(spark, root):
     """Readout: headline row, with the five readout tables written."""
     out = new_work_dir(spark, "readout")
-    a = analytics(spark, root)
-    return jobs.run_readout(spark, a, scoring.creator_scorecard(a), out)
+    a = _written_analytics(spark, root, out)
+    scorecard = jobs.materialize(spark, scoring.creator_scorecard(a), f"{out}/creator_scorecard")
+    return jobs.run_readout(spark, a, scorecard, out)
 
 
 def campaign_refresh(spark, root, snapshot_name: str = DEFAULT_PULL_SNAPSHOT):

@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (coalescing small
-# shuffle partitions and splitting skewed ones) and no web UI.
+# shuffle partitions and splitting skewed ones) and no web UI.  Python
+# call-site capture for DataFrame errors is off: it inspects the Python stack
+# on every column function and dominates plan-building time for these jobs.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

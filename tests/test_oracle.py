@@ -1,5 +1,7 @@
 """Every query with reference SQL returns the same rows as that SQL."""
 
+import os
+
 import pytest
 
 from creatorlens.plans import oracle, queries
@@ -7,7 +9,7 @@ from creatorlens.plans import oracle, queries
 from compare import duck_result, mismatches, spark_result
 
 NAMES = sorted(oracle.ORACLE_SQL)
-SCALES = ("sf0.001", "sf0.01")
+SCALES = tuple(os.environ.get("ORACLE_SCALES", "sf0.001 odd").split())
 
 
 @pytest.mark.parametrize("scale", SCALES)
