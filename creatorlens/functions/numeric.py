@@ -111,6 +111,22 @@ def round_half_even(c, places: int) -> Column:
     return r / F.lit(scale)
 
 
+def with_rounded(df, columns: dict, rounding=None):
+    """Add columns ``name: (expression, places)`` rounded like Python's ``round``.
+
+    Each unrounded value is computed once in its own projection and the
+    rounding reads that column, so the expression is not repeated inside
+    the rounding arithmetic.
+    """
+    rounding = rounding or round_half_even
+    tmp = {f"__raw_{name}": expr for name, (expr, _) in columns.items()}
+    out = df.withColumns(tmp)
+    out = out.withColumns(
+        {name: rounding(F.col(f"__raw_{name}"), places) for name, (_, places) in columns.items()}
+    )
+    return out.drop(*tmp)
+
+
 def round_scaled_even(c, places: int) -> Column:
     """Round as array libraries do: ``rint(x * 10**places) / 10**places``."""
     scale = float(10**places)

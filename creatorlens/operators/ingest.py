@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
-from ..functions.numeric import round_half_even
+from ..functions.numeric import round_half_even, with_rounded
 from ..functions.text import content_format, date_from_iso_text, duration_seconds
 from ..sources import landing as LD
 
@@ -168,18 +168,22 @@ def youtube_rates(df: DataFrame) -> DataFrame:
     watch-time index uses the rounded ER.
     """
     subs = F.col("subscriber_count")
-    er = F.when(
-        subs > 0,
-        round_half_even((F.col("like_count") + F.col("comment_count")) / subs, 5),
-    ).otherwise(F.lit(0.0))
-    reach = F.when(subs > 0, round_half_even(F.col("view_count") / subs, 4)).otherwise(
-        F.lit(0.0)
-    )
-    df = df.withColumns({"engagement_rate": er, "view_reach_ratio": reach})
-    wti = round_half_even(
-        (F.col("duration_sec") / F.lit(600)) * F.col("engagement_rate") * F.lit(100), 4
+    df = with_rounded(
+        df,
+        {
+            "engagement_rate": (
+                F.when(subs > 0, (F.col("like_count") + F.col("comment_count")) / subs)
+                .otherwise(F.lit(0.0)),
+                5,
+            ),
+            "view_reach_ratio": (
+                F.when(subs > 0, F.col("view_count") / subs).otherwise(F.lit(0.0)),
+                4,
+            ),
+        },
     )
-    return df.withColumn("watch_time_index", wti)
+    wti = (F.col("duration_sec") / F.lit(600)) * F.col("engagement_rate") * F.lit(100)
+    return with_rounded(df, {"watch_time_index": (wti, 4)})
 
 
 def youtube_pull(
@@ -310,33 +314,32 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     )
     df = raw.withColumn("total_engagements", te)
     te = F.col("total_engagements")
-    er = F.coalesce(
-        F.col("engagement_rate"),
-        F.when(followers > 0, round_half_even(te / followers, 5)),
-    )
-    vfr = F.coalesce(
-        F.col("view_follower_ratio"),
-        F.when(followers > 0, round_half_even(F.col("view_count") / followers, 4)),
+    rate = _rate_lookup(rules.tiktok_rate_per_engagement, F.col("tier"))
+    df = with_rounded(
+        df,
+        {
+            "_er": (F.when(followers > 0, te / followers), 5),
+            "_vfr": (F.when(followers > 0, F.col("view_count") / followers), 4),
+            "_spend": (te * rate, 2),
+        },
     )
     watched = (F.col("duration_sec") * F.col("view_count")).cast(T.DoubleType()) * F.col(
         "watch_through_rate"
     )
-    wt = F.coalesce(F.col("watch_time_total_sec"), watched.try_cast(LONG))
-    rate = _rate_lookup(rules.tiktok_rate_per_engagement, F.col("tier"))
-    spend = F.coalesce(F.col("modeled_spend_usd"), round_half_even(te * rate, 2))
     df = df.withColumns(
         {
-            "engagement_rate": er,
-            "view_follower_ratio": vfr,
-            "watch_time_total_sec": wt,
-            "modeled_spend_usd": spend,
+            "engagement_rate": F.coalesce(F.col("engagement_rate"), F.col("_er")),
+            "view_follower_ratio": F.coalesce(F.col("view_follower_ratio"), F.col("_vfr")),
+            "watch_time_total_sec": F.coalesce(
+                F.col("watch_time_total_sec"), watched.try_cast(LONG)
+            ),
+            "modeled_spend_usd": F.coalesce(F.col("modeled_spend_usd"), F.col("_spend")),
         }
     )
+    df = with_rounded(df, {"_cpe": (F.when(te > 0, F.col("modeled_spend_usd") / te), 4)})
     cpe = F.coalesce(
         F.col("cost_per_engagement"),
-        F.when(te > 0, round_half_even(F.col("modeled_spend_usd") / te, 4)).when(
-            te.isNotNull(), F.lit(0.0)
-        ),
+        F.when(te > 0, F.col("_cpe")).when(te.isNotNull(), F.lit(0.0)),
     )
     return df.withColumn("cost_per_engagement", cpe).select(
         *[F.col(f.name).cast(f.dataType) for f in S.TIKTOK_RAW.fields]

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
-from ..functions.numeric import nan_to_null, round_half_even, round_scaled_even
+from ..functions.numeric import nan_to_null, round_scaled_even, with_rounded
 from ..functions.text import period_month
 
 
@@ -23,21 +23,26 @@ def _literal_map(mapping, value_type=None) -> Column:
     return F.create_map(*pairs)
 
 
-def modeled_spend_youtube(rules: C.Rules = C.DEFAULT) -> Column:
-    """round((views / 1000) * rate, 2), rate by exact tier text, else default."""
+def with_modeled_spend_youtube(df: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
+    """Spend = round((views / 1000) * rate, 2), rate by exact tier, else the default."""
     rate = F.coalesce(
         F.try_element_at(_literal_map(rules.youtube_cpm_by_tier, T.DoubleType()), F.col("tier")),
         F.lit(float(rules.youtube_default_cpm)),
     )
-    return round_half_even((F.col("view_count") / F.lit(1000)) * rate, 2)
+    return with_rounded(
+        df, {"modeled_spend_usd": ((F.col("view_count") / F.lit(1000)) * rate, 2)}
+    )
+
 
+def with_cost_per_engagement(df: DataFrame) -> DataFrame:
+    """CPE = round(spend / engagements, 4) when engagements > 0, else 0.
 
-def cost_per_engagement() -> Column:
-    """round(spend / engagements, 4) when engagements > 0, else 0; null operands null."""
+    A null operand gives null.
+    """
     te = F.col("total_engagements")
-    return F.when(te > 0, round_half_even(F.col("modeled_spend_usd") / te, 4)).when(
-        te.isNotNull(), F.lit(0.0)
-    )
+    df = with_rounded(df, {"_cpe": (F.when(te > 0, F.col("modeled_spend_usd") / te), 4)})
+    cpe = F.when(te > 0, F.col("_cpe")).when(te.isNotNull(), F.lit(0.0))
+    return df.withColumn("cost_per_engagement", cpe).drop("_cpe")
 
 
 def funnel_stage(platform: str, rules: C.Rules = C.DEFAULT) -> Column:
@@ -117,8 +122,8 @@ def normalize_youtube(
             "watch_through_rate": F.lit(None).cast(T.DoubleType()),
         }
     )
-    df = df.withColumn("modeled_spend_usd", modeled_spend_youtube(rules))
-    df = df.withColumn("cost_per_engagement", cost_per_engagement())
+    df = with_modeled_spend_youtube(df, rules)
+    df = with_cost_per_engagement(df)
     df = df.withColumn("funnel_stage", funnel_stage(C.YOUTUBE, rules))
     df = with_flags(df, C.YOUTUBE, rules)
     return conform(df, C.YOUTUBE, keep)

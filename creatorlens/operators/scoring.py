@@ -24,8 +24,8 @@ from ..functions.numeric import (
     exact_sum,
     pct_of_rows,
     round_even_to,
-    round_half_even,
     round_to,
+    with_rounded,
 )
 
 LONG = T.LongType()
@@ -74,11 +74,11 @@ def creator_rollup(analytics: DataFrame) -> DataFrame:
 
 
 def performance_score(rules: C.Rules = C.DEFAULT) -> Column:
-    """Weighted score on the rounded means; null when ER, reach or WTI is null.
+    """Unrounded weighted score on the rounded means; null without ER, reach or WTI.
 
     100 * (w_er * min(ER / strong ER, cap) + w_reach * min(reach / target, cap)
     + w_wti * min(WTI / WTI target, cap) + w_cpe * K), K = 1 / (1 + CPE) when
-    CPE > 0, else 0.5; rounded to one place.  Not capped at 100.
+    CPE > 0, else 0.5.  Not capped at 100; the scorecard rounds it to one place.
     """
     sr = rules.score
     er, reach, wti, cpe = (
@@ -105,9 +105,7 @@ def performance_score(rules: C.Rules = C.DEFAULT) -> Column:
         + F.lit(sr.cpe_weight) * k
     )
     missing = er.isNull() | reach.isNull() | wti.isNull()
-    return F.when(missing, F.lit(None).cast(T.DoubleType())).otherwise(
-        round_half_even(F.lit(100.0) * raw, 1)
-    )
+    return F.when(missing, F.lit(None).cast(T.DoubleType())).otherwise(F.lit(100.0) * raw)
 
 
 def recommendation(score: Column, rules: C.Rules = C.DEFAULT) -> Column:
@@ -127,7 +125,9 @@ def scorecard_order() -> list:
 
 def creator_scorecard(analytics: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     """Rollup plus performance score and Scale / Optimize / Cut, best first."""
-    r = creator_rollup(analytics).withColumn("performance_score", performance_score(rules))
+    r = with_rounded(
+        creator_rollup(analytics), {"performance_score": (performance_score(rules), 1)}
+    )
     r = r.withColumn("recommendation", recommendation(F.col("performance_score"), rules))
     return r.orderBy(*scorecard_order())
 
