@@ -125,8 +125,8 @@ def run_modeling(
     writes anything.  Analytics is written once and every later table reads
     the written copy, so normalization runs once.
     """
-    yt_name = snapshots.latest_snapshot_name(youtube_raw)
-    tt_name = snapshots.latest_snapshot_name(tiktok_raw)
+    names = snapshots.latest_snapshot_names({"youtube": youtube_raw, "tiktok": tiktok_raw})
+    yt_name, tt_name = names["youtube"], names["tiktok"]
     from ..operators import ingest, normalize
 
     yt = normalize.normalize_youtube(
@@ -137,10 +137,12 @@ def run_modeling(
         rules,
     )
     analytics = materialize(spark, normalize.build_analytics(yt, tt), _out(out_dir, "analytics"))
-    sinks.write_table(
-        scoring.creator_scorecard(analytics, rules), _out(out_dir, "creator_scorecard")
+    sinks.write_tables(
+        {
+            _out(out_dir, "creator_scorecard"): scoring.creator_scorecard(analytics, rules),
+            _out(out_dir, "platform_summary"): reports.platform_summary(analytics),
+        }
     )
-    sinks.write_table(reports.platform_summary(analytics), _out(out_dir, "platform_summary"))
     return spark.read.parquet(_out(out_dir, "creator_scorecard")).orderBy(
         *scoring.scorecard_order()
     )
@@ -159,14 +161,13 @@ def run_report_views(
     """
     views = pipeline.report_views(analytics, rules)
     sinks.register_views({"analytics": analytics, **views})
-    counts = []
-    for name, df in views.items():
-        path = _out(out_dir, name)
-        sinks.write_table(df, path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("view_name"), "row_count")
-        )
+    sinks.write_tables({_out(out_dir, name): df for name, df in views.items()})
+    counts = [
+        spark.read.parquet(_out(out_dir, name))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("view_name"), "row_count")
+        for name in views
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -193,9 +194,8 @@ def run_readout(
         "top_formats": readout.top_formats(reports.format_performance(analytics), formats_k),
         "funnel_distribution": readout.funnel_distribution(reports.funnel_summary(analytics)),
     }
-    for name, df in tables.items():
-        sinks.write_table(df, _out(out_dir, name))
-    sinks.write_table(readout.readout_summary(analytics, scorecard), _out(out_dir, "readout"))
+    tables["readout"] = readout.readout_summary(analytics, scorecard)
+    sinks.write_tables({_out(out_dir, name): df for name, df in tables.items()})
     return spark.read.parquet(_out(out_dir, "readout"))
 
 

@@ -29,9 +29,17 @@ def youtube_current(youtube_raw: DataFrame) -> DataFrame:
 def analytics_from_raw(
     youtube_raw: DataFrame, tiktok_raw: DataFrame, rules: C.Rules = C.DEFAULT
 ) -> DataFrame:
-    """The analytics table over the newest snapshot of each platform."""
-    yt = normalize.normalize_youtube(youtube_current(youtube_raw), rules)
-    tt = normalize.normalize_tiktok(tiktok_current(tiktok_raw, rules), rules)
+    """The analytics table over the newest snapshot of each platform.
+
+    Fails when either raw table holds no snapshot.
+    """
+    from pyspark.sql import functions as F
+
+    names = snapshots.latest_snapshot_names({"youtube": youtube_raw, "tiktok": tiktok_raw})
+    yt_rows = youtube_raw.where(F.col(snapshots.SNAPSHOT) == F.lit(names["youtube"]))
+    tt_rows = tiktok_raw.where(F.col(snapshots.SNAPSHOT) == F.lit(names["tiktok"]))
+    yt = normalize.normalize_youtube(yt_rows, rules)
+    tt = normalize.normalize_tiktok(ingest.tiktok_measures(tt_rows, rules), rules)
     return normalize.build_analytics(yt, tt)
 
 

@@ -50,6 +50,23 @@ def write_table(df: DataFrame, path: str, partition_by: list | None = None) -> N
     w.parquet(path)
 
 
+def write_tables(tables: dict, max_parallel: int = 8) -> None:
+    """Write independent tables ``{path: DataFrame}`` as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small tables do not wait for each other and executors stay busy.  The
+    first failure is raised after all writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+        futures = [pool.submit(write_table, df, path) for path, df in tables.items()]
+    for f in futures:
+        f.result()
+
+
 def write_csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Export as CSV with a header; quoted fields may hold newlines.
 

@@ -35,6 +35,27 @@ def latest_snapshot_name(df: DataFrame, column: str = SNAPSHOT) -> str:
     return name
 
 
+def latest_snapshot_names(tables: dict, column: str = SNAPSHOT) -> dict:
+    """Greatest snapshot name of each table, found in one job.
+
+    ``tables`` maps a label to a DataFrame; the one-column projections are
+    stacked with their label and reduced together.  Raises when any table
+    holds no snapshot.
+    """
+    parts = [
+        df.select(F.lit(label).alias("_t"), F.col(column).alias("_s"))
+        for label, df in tables.items()
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    found = {r["_t"]: r["m"] for r in stacked.groupBy("_t").agg(F.max("_s").alias("m")).collect()}
+    missing = [label for label in tables if found.get(label) is None]
+    if missing:
+        raise NoSnapshotError(f"no snapshot in: {', '.join(missing)}")
+    return found
+
+
 def read_latest_snapshot(df: DataFrame, column: str = SNAPSHOT) -> DataFrame:
     """Rows of the newest snapshot only, all columns, repeated rows kept."""
     name = latest_snapshot_name(df, column)
