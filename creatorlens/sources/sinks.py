@@ -106,6 +106,23 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return text.select(*cols)
 
 
+def export_tables(tables: dict, out_dir: str, fmt: str = "parquet") -> dict:
+    """Export named tables under ``out_dir``, replacing earlier exports.
+
+    ``fmt`` is ``parquet`` or ``csv`` (with a header, one file per table, for
+    small reports handed to dashboard tools).  Returns name -> path.
+    """
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    if fmt == "csv":
+        for name, df in tables.items():
+            write_csv_export(df, paths[name], single_file=True)
+    elif fmt == "parquet":
+        write_tables({paths[name]: df for name, df in tables.items()})
+    else:
+        raise ValueError(f"unknown export format: {fmt}")
+    return paths
+
+
 def register_views(views: dict) -> None:
     """Make each DataFrame queryable by SQL under its name in this session."""
     for name, df in views.items():

@@ -205,3 +205,21 @@ def test_landing_stream_matches_batch_verdicts(spark, scratch):
     assert got == want
     quarantined = spark.read.parquet(f"{work}/quarantine").select("landing_id", "verdict").collect()
     assert sorted(tuple(r) for r in quarantined) == [(2, "http_error"), (3, "malformed")]
+
+
+def test_csv_export_round_trip_by_column_name(spark, scratch):
+    from creatorlens import schemas as S
+    from creatorlens.sources import sinks
+
+    # Invented rows with a quoted, multi-line, non-ASCII title and a missing count.
+    rows = [dict(snapshot_name="youtube_raw_1", platform="YouTube", creator_handle="Inès ✨",
+                 video_id="a", title='He said "wow",\nthen left', view_count=5,
+                 engagement_rate=0.00073, published_date=dt.date(2024, 2, 9)),
+            dict(snapshot_name="youtube_raw_1", platform="YouTube", creator_handle="b",
+                 video_id="b", title="plain", view_count=None)]
+    df = youtube(spark, rows)
+    paths = sinks.export_tables({"youtube_raw": df.select(*reversed(df.columns))},
+                                scratch, fmt="csv")
+    back = sinks.read_csv_table(spark, paths["youtube_raw"], S.YOUTUBE_RAW)
+    assert back.columns == df.columns
+    assert sorted(back.collect()) == sorted(df.collect())
