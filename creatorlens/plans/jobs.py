@@ -234,10 +234,12 @@ def run_campaign_refresh(
 def run_landing_validation(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
     """Verdict per landed row; failures to a quarantine table, current rows kept.
 
-    The quarantine is a map-only filter.  Current responses are joined back
-    to their bodies by landing id, so bodies cross one shuffle.
+    Bodies are validated once into a stored narrow status table.  The
+    quarantine is a map-only filter; current responses are joined back to
+    their bodies by landing id, so bodies cross one shuffle.
     """
-    verdicts = LD.landing_verdicts(landing)
+    status = materialize(spark, LD.landing_status(landing), _out(out_dir, "landing_status"))
+    verdicts = LD.verdicts_from_status(status)
     sinks.write_table(verdicts, _out(out_dir, "landing_verdicts"))
     v = spark.read.parquet(_out(out_dir, "landing_verdicts"))
     quarantine = landing.withColumn("verdict", LD.status_verdict(landing)).where(

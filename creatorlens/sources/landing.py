@@ -78,27 +78,49 @@ def current_responses(landing: DataFrame, endpoint: str, body_schema) -> DataFra
     )
 
 
-def landing_verdicts(landing: DataFrame) -> DataFrame:
-    """Verdict per landed row: http_error, malformed, current or superseded.
+def landing_status(landing: DataFrame) -> DataFrame:
+    """Keys of each landed row with its failure verdict (null when valid).
 
-    Bodies are reduced to a validity flag before the shuffle, so only the
-    keys and timestamps move between executors.
+    This is the only step that reads bodies; the result is narrow.
     """
-    pre = landing.select(
+    return landing.select(
         "landing_id",
         "endpoint",
         "request_key",
         "fetched_at",
         status_verdict(landing).alias("_failed"),
     )
-    w = Window.partitionBy("endpoint", "request_key").orderBy(
-        F.col("_failed").asc_nulls_first(), *_newest_first()
+
+
+def landing_verdicts(landing: DataFrame) -> DataFrame:
+    """Verdict per landed row: http_error, malformed, current or superseded.
+
+    Bodies are reduced to a validity flag in the scan stage.  The winner of
+    each (endpoint, request key) is a partial aggregate (the greatest
+    ``(fetched_at, landing_id)`` per task first), so a request retried very
+    often costs one row per task; the winners are then matched back by the
+    unique ``landing_id``, which no key can skew.
+    """
+    return verdicts_from_status(landing_status(landing))
+
+
+def verdicts_from_status(pre: DataFrame) -> DataFrame:
+    """Verdicts from the narrow status rows of ``landing_status``.
+
+    ``pre`` is read twice (winners and the match back); jobs pass a stored
+    copy so bodies are parsed once.
+    """
+    winners = (
+        pre.where(F.col("_failed").isNull())
+        .groupBy("endpoint", "request_key")
+        .agg(F.max(F.struct("fetched_at", "landing_id")).alias("_w"))
+        .select(F.col("_w.landing_id").alias("_winner"))
     )
-    ranked = pre.withColumn("_rn", F.row_number().over(w))
+    j = pre.join(winners, pre["landing_id"] == winners["_winner"], "left")
     verdict = F.coalesce(
         F.col("_failed"),
-        F.when(F.col("_rn") == 1, F.lit(CURRENT)).otherwise(F.lit(SUPERSEDED)),
+        F.when(F.col("_winner").isNotNull(), F.lit(CURRENT)).otherwise(F.lit(SUPERSEDED)),
     )
-    return ranked.select(
+    return j.select(
         "landing_id", "endpoint", "request_key", "fetched_at", verdict.alias("verdict")
     )
