@@ -12,7 +12,7 @@ Validity and parsing happen in the scan stage; only narrow parsed structs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HTTP_ERROR = "http_error"
@@ -53,16 +53,16 @@ def valid_responses(landing: DataFrame, endpoint: str | None = None) -> DataFram
     return df.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
 
 
-def _newest_first() -> list:
-    return [F.col("fetched_at").desc_nulls_last(), F.col("landing_id").desc_nulls_last()]
-
-
 def current_responses(landing: DataFrame, endpoint: str, body_schema) -> DataFrame:
     """The current response per request key of one endpoint, body parsed.
 
     Returns ``request_key, landing_id, fetched_at, parsed`` where ``parsed``
-    holds only the fields of ``body_schema``.  Partitioned by ``request_key``
-    so that later per-channel steps need no further shuffle.
+    holds only the fields of ``body_schema``.  The newest response per key
+    (greatest ``(fetched_at, landing_id)``, nulls lowest) is picked by a
+    partial aggregate: each task keeps one parsed body per key before the
+    shuffle, so a request retried very often does not land in one task.  The
+    result is partitioned by ``request_key``, so later per-channel steps need
+    no further shuffle.
     """
     parsed = valid_responses(landing, endpoint).select(
         "request_key",
@@ -70,11 +70,14 @@ def current_responses(landing: DataFrame, endpoint: str, body_schema) -> DataFra
         "fetched_at",
         F.from_json(F.col("body"), body_schema).alias("parsed"),
     )
-    w = Window.partitionBy("request_key").orderBy(*_newest_first())
+    newest = F.max_by(
+        F.struct("landing_id", "fetched_at", "parsed"),
+        F.struct("fetched_at", "landing_id"),
+    )
     return (
-        parsed.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        parsed.groupBy("request_key")
+        .agg(newest.alias("_c"))
+        .select("request_key", "_c.landing_id", "_c.fetched_at", "_c.parsed")
     )
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from creatorlens import schemas as S
 from creatorlens.operators import upsert
 from creatorlens.plans import jobs, pipeline
 from creatorlens.sources import landing as LD
@@ -90,6 +91,30 @@ def test_landing_verdicts_and_answers(spark):
         7, 2, 0, 3600, "")
 
 
+def test_current_response_of_a_hot_key(spark):
+    # One channel key retried 600 times across many partitions, plus nulls
+    # and equal fetch times: the newest (fetched_at, landing_id) wins and a
+    # null fetch time counts as oldest.
+    rows = [(i, "channels", "UC9", T0 - dt.timedelta(minutes=i), 200,
+             {"items": [{"statistics": {"subscriberCount": str(i)}}]})
+            for i in range(1, 601)]
+    rows += [(700, "channels", "UC9", None, 200,
+              {"items": [{"statistics": {"subscriberCount": "700"}}]}),
+             (601, "channels", "UC9", T0 - dt.timedelta(minutes=1), 200,
+              {"items": [{"statistics": {"subscriberCount": "601"}}]}),
+             (900, "channels", "UC8", None, 200,
+              {"items": [{"statistics": {"subscriberCount": "900"}}]}),
+             (901, "channels", "UC8", None, 200,
+              {"items": [{"statistics": {"subscriberCount": "901"}}]})]
+    df = landing(spark, rows).repartition(7)
+    cur = {r.request_key: r.landing_id
+           for r in LD.current_responses(df, LD.CHANNELS, S.CHANNELS_BODY).collect()}
+    assert cur == {"UC9": 601, "UC8": 901}
+    verdict = {r.landing_id for r in LD.landing_verdicts(df).collect()
+               if r.verdict == "current"}
+    assert verdict == {601, 901}
+
+
 def test_pull_joins_drop_and_fill(spark):
     df = _landed(spark)
     roster = spark.createDataFrame(
