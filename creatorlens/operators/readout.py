@@ -72,8 +72,14 @@ def program_totals(analytics: DataFrame) -> DataFrame:
 
 
 def top_performers(scorecard: DataFrame, k: int = 3) -> DataFrame:
-    """The first ``k`` Scale rows of the scorecard in its order, ranked 1..k."""
-    top = scorecard.where(F.col("recommendation") == "Scale").orderBy(*scorecard_order()).limit(k)
+    """The first ``k`` Scale rows of the scorecard in its order, ranked 1..k.
+
+    Scale rows are sorted first and the filter is applied after the limit: a
+    filter below the sort would be pushed into the scorecard projection and
+    recompute the whole score expression for the predicate.
+    """
+    scale = F.col("recommendation") == "Scale"
+    top = scorecard.orderBy(scale.desc(), *scorecard_order()).limit(k).where(scale)
     w = Window.orderBy(*scorecard_order())
     return top.select(
         F.row_number().over(w).cast(T.IntegerType()).alias("rank"),

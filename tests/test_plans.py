@@ -35,3 +35,18 @@ def test_windows_are_partitioned(spark, data_dir):
     for name in ("engagement_alerts", "recent_videos", "analytics_upsert", "best_format"):
         plan = _plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
         assert "SinglePartition" not in plan, name
+
+
+def test_top_list_does_not_recompute_the_score(spark, data_dir):
+    # A predicate on the recommendation pushed below the scorecard projection
+    # would inline the whole score expression a second time.
+    root = f"{data_dir}/sf0.001"
+    card = queries.creator_scorecard(spark, root)._jdf.queryExecution().optimizedPlan()
+    top = queries.top_performers(spark, root)._jdf.queryExecution().optimizedPlan()
+    assert len(top.toString()) < 1.5 * len(card.toString())
+
+
+def test_current_response_pick_is_partial_before_the_shuffle(spark, data_dir):
+    plan = _plan(queries.channel_stats(spark, f"{data_dir}/sf0.001"))
+    assert "Window" not in plan
+    assert "partial_max_by" in plan
