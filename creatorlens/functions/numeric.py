@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Wide enough for 20 integer digits (sums of money over billions of rows) and
 # 18 fraction digits (every digit a stored rate carries).
-EXACT = T.DecimalType(38, 18)
+EXACT = "decimal(38,18)"
 
 
 def col(c) -> Column:
@@ -40,14 +39,14 @@ def exact_mean(c) -> Column:
 
 # Whole counts as narrow decimals, so a ratio of two keeps 14 fraction digits
 # (Spark cuts the scale of a decimal quotient when its operands are wide).
-COUNT = T.DecimalType(20, 0)
+COUNT = "decimal(20,0)"
 # Means and ratios of rates, narrow enough for products and quotients to keep
 # at least nine fraction digits.
-RATE = T.DecimalType(24, 18)
+RATE = "decimal(24,18)"
 
 
 def to_double(c) -> Column:
-    return col(c).cast(T.DoubleType())
+    return col(c).cast("double")
 
 
 def round_to(c, places: int) -> Column:
@@ -56,7 +55,7 @@ def round_to(c, places: int) -> Column:
     On a double input Spark rounds the decimal the double prints as, so a
     printed tie such as 0.00785 rounds up; on a decimal input it is exact.
     """
-    return F.round(col(c), places).cast(T.DoubleType())
+    return F.round(col(c), places).cast("double")
 
 
 def round_even_to(c, places: int) -> Column:
@@ -65,50 +64,63 @@ def round_even_to(c, places: int) -> Column:
     Used where the measure is defined by array-library rounding, which sends
     an exact tie of a mean to the even neighbour.
     """
-    return F.bround(col(c), places).cast(T.DoubleType())
+    return F.bround(col(c), places).cast("double")
 
 
 # Veltkamp splitting constant (2**27 + 1) for exact products of doubles.
 _SPLITTER = 134217729.0
 
 
-def _split(a: Column):
-    c = F.lit(_SPLITTER) * a
-    hi = c - (c - a)
-    return hi, a - hi
-
-
 def _split_const(v: float):
     c = _SPLITTER * v
     hi = c - (c - v)
     return hi, v - hi
 
 
-def round_half_even(c, places: int) -> Column:
-    """Round a double the way Python's ``round(x, places)`` does.
+def _double(v: float) -> str:
+    """A SQL double literal holding exactly ``v`` (repr round-trips)."""
+    return f"CAST('{v!r}' AS DOUBLE)"
+
+
+def round_half_even(name: str, places: int) -> Column:
+    """Round double column ``name`` the way Python's ``round(x, places)`` does.
 
     The decision uses the exact binary value of ``x * 10**places`` (a
     two-product: rounded product plus its exact error, from native double
     arithmetic), so 2.135, stored just below 2.135, rounds to 2.13; an
     exact binary tie rounds to even.  Per-post measures are defined with this
     rounding, and later measures build on the rounded values.
+
+    Exact while ``|x| * 10**places`` is below 2**52 (for two places, amounts
+    below 4.5e13); beyond that the rounded product has no fraction left and
+    the result may differ from Python's in the last binary place.
+
+    The expression is written as one SQL text, so building it costs a single
+    call into the JVM however many measures a plan rounds.
     """
-    x = to_double(c)
     scale = float(10**places)
-    prod = x * F.lit(scale)
-    down = F.floor(prod).cast(T.DoubleType())
-    # Only a product that lands exactly on .5 needs its rounding error; the
-    # first branch settles every other row without computing it.
-    xh, xl = _split(x)
     ph, pl = _split_const(scale)
-    err = ((xh * F.lit(ph) - prod) + xh * F.lit(pl) + xl * F.lit(ph)) + xl * F.lit(pl)
-    r = (
-        F.when((prod - down) != F.lit(0.5), F.rint(prod))
-        .when(err > 0, down + F.lit(1.0))
-        .when(err < 0, down)
-        .otherwise(F.rint(prod))
+    x = "CAST(`{}` AS DOUBLE)".format(name.replace("`", "``"))
+    prod = f"({x} * {_double(scale)})"
+    down = f"CAST(FLOOR({prod}) AS DOUBLE)"
+    # Veltkamp split of x into a high and a low half.
+    c = f"({_double(_SPLITTER)} * {x})"
+    xh = f"({c} - ({c} - {x}))"
+    xl = f"({x} - {xh})"
+    err = (
+        f"((({xh} * {_double(ph)} - {prod}) + {xh} * {_double(pl)} "
+        f"+ {xl} * {_double(ph)}) + {xl} * {_double(pl)})"
+    )
+    # Only a product that is exactly an integer and a half needs its rounding
+    # error; every other row is settled by rint alone.  The tie test adds .5
+    # to the floor (exact below 2**52) rather than subtracting the floor,
+    # which is inexact for products between -1 and 0.
+    tie = f"({prod} = {down} + {_double(0.5)} AND ABS({prod}) < {_double(2.0**52)})"
+    return F.expr(
+        f"(CASE WHEN {tie} THEN (CASE WHEN {err} > 0 THEN {down} + {_double(1.0)} "
+        f"WHEN {err} < 0 THEN {down} ELSE rint({prod}) END) "
+        f"ELSE rint({prod}) END) / {_double(scale)}"
     )
-    return r / F.lit(scale)
 
 
 def with_rounded(df, columns: dict, rounding=None):
@@ -122,7 +134,7 @@ def with_rounded(df, columns: dict, rounding=None):
     tmp = {f"__raw_{name}": expr for name, (expr, _) in columns.items()}
     out = df.withColumns(tmp)
     out = out.withColumns(
-        {name: rounding(F.col(f"__raw_{name}"), places) for name, (_, places) in columns.items()}
+        {name: rounding(f"__raw_{name}", places) for name, (_, places) in columns.items()}
     )
     return out.drop(*tmp)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from .numeric import col
@@ -19,10 +18,10 @@ def duration_seconds(text) -> Column:
     t = col(text)
 
     def part(i: int) -> Column:
-        v = F.regexp_extract(t, _DURATION, i).try_cast(T.LongType())
-        return F.coalesce(v, F.lit(0).cast(T.LongType()))
+        v = F.regexp_extract(t, _DURATION, i).try_cast("bigint")
+        return F.coalesce(v, F.lit(0).cast("bigint"))
 
-    return (part(1) * 3600 + part(2) * 60 + part(3)).cast(T.LongType())
+    return (part(1) * 3600 + part(2) * 60 + part(3)).cast("bigint")
 
 
 def content_format(title, duration_sec, rules: C.Rules | None = None) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
@@ -19,7 +18,7 @@ from ..functions.numeric import round_half_even, with_rounded
 from ..functions.text import content_format, date_from_iso_text, duration_seconds
 from ..sources import landing as LD
 
-LONG = T.LongType()
+LONG = "bigint"
 
 
 def _count(field: Column) -> Column:
@@ -236,7 +235,7 @@ def youtube_pull(
         }
     )
     j = youtube_rates(j)
-    null_long, null_double = F.lit(None).cast(LONG), F.lit(None).cast(T.DoubleType())
+    null_long, null_double = F.lit(None).cast(LONG), F.lit(None).cast("double")
     return j.select(
         F.lit(snapshot_name).alias("snapshot_name"),
         F.lit(C.YOUTUBE).alias("platform"),
@@ -323,7 +322,7 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
             "_spend": (te * rate, 2),
         },
     )
-    watched = (F.col("duration_sec") * F.col("view_count")).cast(T.DoubleType()) * F.col(
+    watched = (F.col("duration_sec") * F.col("view_count")).cast("double") * F.col(
         "watch_through_rate"
     )
     df = df.withColumns(
@@ -342,5 +341,5 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
         F.when(te > 0, F.col("_cpe")).when(te.isNotNull(), F.lit(0.0)),
     )
     return df.withColumn("cost_per_engagement", cpe).select(
-        *[F.col(f.name).cast(f.dataType) for f in S.TIKTOK_RAW.fields]
+        *[F.col(f.name).cast(f.dataType.simpleString()) for f in S.TIKTOK_RAW.fields]
     )

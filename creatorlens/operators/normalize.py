@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
@@ -26,7 +25,7 @@ def _literal_map(mapping, value_type=None) -> Column:
 def with_modeled_spend_youtube(df: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     """Spend = round((views / 1000) * rate, 2), rate by exact tier, else the default."""
     rate = F.coalesce(
-        F.try_element_at(_literal_map(rules.youtube_cpm_by_tier, T.DoubleType()), F.col("tier")),
+        F.try_element_at(_literal_map(rules.youtube_cpm_by_tier, "double"), F.col("tier")),
         F.lit(float(rules.youtube_default_cpm)),
     )
     return with_rounded(
@@ -92,7 +91,7 @@ def conform(df: DataFrame, platform: str, keep: tuple = ()) -> DataFrame:
             e = F.col(f.name)
         else:
             e = F.lit(None)
-        cols.append(e.cast(f.dataType).alias(f.name))
+        cols.append(e.cast(f.dataType.simpleString()).alias(f.name))
     return df.select(*cols, *keep)
 
 
@@ -111,15 +110,15 @@ def normalize_youtube(
         subs = F.col("subscriber_count")
         den = F.when(subs == 0, F.lit(1)).otherwise(subs)
         df = df.withColumn(
-            "view_reach_ratio", F.col("view_count").cast(T.DoubleType()) / den
+            "view_reach_ratio", F.col("view_count").cast("double") / den
         )
     df = df.withColumns(
         {
             "audience_size": F.col("subscriber_count"),
             "total_engagements": F.col("like_count") + F.col("comment_count"),
             "period_month": period_month("published_date"),
-            "share_count": F.lit(None).cast(T.LongType()),
-            "watch_through_rate": F.lit(None).cast(T.DoubleType()),
+            "share_count": F.lit(None).cast("bigint"),
+            "watch_through_rate": F.lit(None).cast("double"),
         }
     )
     df = with_modeled_spend_youtube(df, rules)

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions.numeric import EXACT, exact_mean, exact_sum, to_double
 from .scoring import scorecard_order
 
-LONG = T.LongType()
+LONG = "bigint"
 
 
 def platform_totals(analytics: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def top_performers(scorecard: DataFrame, k: int = 3) -> DataFrame:
     top = scorecard.orderBy(scale.desc(), *scorecard_order()).limit(k).where(scale)
     w = Window.orderBy(*scorecard_order())
     return top.select(
-        F.row_number().over(w).cast(T.IntegerType()).alias("rank"),
+        F.row_number().over(w).cast("int").alias("rank"),
         "creator_handle",
         "platform",
         "tier",
@@ -107,7 +106,7 @@ def top_formats(formats: DataFrame, k: int = 5) -> DataFrame:
     ]
     top = formats.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast(T.IntegerType()).alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "platform",
         "content_format",
         "funnel_stage",

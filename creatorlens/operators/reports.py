@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions.numeric import (
@@ -26,7 +25,7 @@ from ..functions.numeric import (
     to_double,
 )
 
-LONG = T.LongType()
+LONG = "bigint"
 
 
 # -- per-post view -----------------------------------------------------------
@@ -74,8 +73,8 @@ def video_metrics(analytics: DataFrame, mixed: bool = False) -> DataFrame:
     )
     return analytics.select(
         "*",
-        cpv.cast(T.DoubleType()).alias("cost_per_view"),
-        share.cast(T.DoubleType()).alias("share_rate"),
+        cpv.cast("double").alias("cost_per_view"),
+        share.cast("double").alias("share_rate"),
         duration_bucket().alias("duration_bucket"),
         overall_performance(mixed).alias("overall_performance"),
     )
@@ -242,7 +241,7 @@ def tier_analysis(analytics: DataFrame) -> DataFrame:
         round_to("_cpe", 4).alias("avg_cpe"),
         round_to("_spend", 2).alias("total_spend"),
         "total_views",
-        vpd.cast(T.DoubleType()).alias("views_per_dollar"),
+        vpd.cast("double").alias("views_per_dollar"),
     ).orderBy(
         F.col("platform").asc_nulls_first(),
         _ordinal("tier", C.TIER_ORDER),
@@ -301,7 +300,7 @@ def engagement_alerts(
     # (cur - prev) / prev first, then * 100: narrow decimals keep nine or
     # more fraction digits, so the half-away-from-zero rounding is exact.
     change = F.when(prev != 0, F.round(((cur - prev) / prev) * F.lit(100), 1))
-    ratio = T.DecimalType(6, 4)
+    ratio = "decimal(6,4)"
     status = (
         F.when(cur < prev * F.lit(rules.alert_declining_ratio).cast(ratio), F.lit(C.ALERT_DECLINING))
         .when(cur < prev * F.lit(rules.alert_slight_ratio).cast(ratio), F.lit(C.ALERT_SLIGHT))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions.numeric import (
@@ -28,7 +27,7 @@ from ..functions.numeric import (
     with_rounded,
 )
 
-LONG = T.LongType()
+LONG = "bigint"
 ROLLUP_KEYS = ["creator_handle", "platform", "tier", "campaign"]
 BENCHMARK_KEYS = ["creator_handle", "platform", "tier"]
 
@@ -105,7 +104,7 @@ def performance_score(rules: C.Rules = C.DEFAULT) -> Column:
         + F.lit(sr.cpe_weight) * k
     )
     missing = er.isNull() | reach.isNull() | wti.isNull()
-    return F.when(missing, F.lit(None).cast(T.DoubleType())).otherwise(F.lit(100.0) * raw)
+    return F.when(missing, F.lit(None).cast("double")).otherwise(F.lit(100.0) * raw)
 
 
 def recommendation(score: Column, rules: C.Rules = C.DEFAULT) -> Column:

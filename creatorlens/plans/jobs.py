@@ -99,7 +99,7 @@ def youtube_table(spark: SparkSession, base: DataFrame | None, youtube_dir: str)
         appended = spark.read.parquet(youtube_dir)
         parts.append(
             appended.select(
-                *[F.col(f.name).cast(f.dataType) for f in S.YOUTUBE_RAW.fields]
+                *[F.col(f.name).cast(f.dataType.simpleString()) for f in S.YOUTUBE_RAW.fields]
             )
         )
     if not parts:

@@ -102,7 +102,7 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     present = set(text.columns)
     for f in schema.fields:
         c = F.col(f.name) if f.name in present else F.lit(None)
-        cols.append(c.try_cast(f.dataType).alias(f.name))
+        cols.append(c.try_cast(f.dataType.simpleString()).alias(f.name))
     return text.select(*cols)
 
 

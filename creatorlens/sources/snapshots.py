@@ -88,8 +88,8 @@ def snapshot_inventory(tables: dict) -> DataFrame:
     return out.select(
         "source_table",
         SNAPSHOT,
-        F.col("row_count").cast(T.LongType()),
-        F.col("video_count").cast(T.LongType()),
+        F.col("row_count").cast("bigint"),
+        F.col("video_count").cast("bigint"),
         (F.col(SNAPSHOT) == newest).alias("is_latest"),
     )
 
@@ -97,19 +97,19 @@ def snapshot_inventory(tables: dict) -> DataFrame:
 # Numbers in the older text layout: plain, with a decimal part or in exponent
 # form, optionally signed; surrounding spaces are allowed.
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_WIDE = T.DecimalType(38, 18)
+_WIDE = "decimal(38,18)"
 
 
 def _text_to_long(c):
     s = F.col(c)
     d = F.when(s.rlike(_NUMBER), F.trim(s).try_cast(_WIDE))
     whole = d == F.floor(d)
-    return F.when(whole, d.try_cast(T.LongType())).cast(T.LongType())
+    return F.when(whole, d.try_cast("bigint")).cast("bigint")
 
 
 def _text_to_double(c):
     s = F.col(c)
-    return F.when(s.rlike(_NUMBER), F.trim(s).try_cast(T.DoubleType()))
+    return F.when(s.rlike(_NUMBER), F.trim(s).try_cast("double"))
 
 
 def _text_to_date(c):
@@ -136,6 +136,6 @@ def type_legacy_layout(text_df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.DateType):
             e = _text_to_date(f.name)
         else:
-            e = F.col(f.name).cast(T.StringType())
+            e = F.col(f.name).cast("string")
         cols.append(e.alias(f.name))
     return text_df.select(*cols)

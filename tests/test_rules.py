@@ -46,6 +46,28 @@ def test_python_rounding_of_binary_values(spark):
         assert got == round(x, d), (x, d, got)
 
 
+def test_python_rounding_over_ties_and_random_values(spark):
+    # Every printed tie at each precision the measures use, their negatives,
+    # and random doubles; each must round as Python's round does.
+    import random
+
+    rng = random.Random(7)
+    for d in (1, 2, 4, 5):
+        step = 10.0 ** -(d + 1)
+        xs = [(k * 10 + 5) * step for k in range(-300, 300)]
+        xs += [rng.uniform(-1e4, 1e4) for _ in range(300)]
+        xs += [rng.uniform(0, 1) for _ in range(300)]
+        # Magnitudes up to the exact range, |x| * 10**d below 2**52.
+        xs += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-8, 15 - d) for _ in range(300)]
+        rows = [(x,) for x in xs]
+        df = spark.createDataFrame(rows, "x double")
+        got = [r[0] for r in df.select(round_half_even("x", d)).collect()]
+        assert got == [round(x, d) for (x,) in rows], d
+    nulls = spark.createDataFrame([(None,), (float("nan"),)], "x double")
+    got = [r[0] for r in nulls.select(round_half_even("x", 2)).collect()]
+    assert got[0] is None and got[1] != got[1]
+
+
 def test_youtube_rates_and_zero_subscribers(spark):
     df = youtube(
         spark,
