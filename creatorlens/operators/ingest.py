@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from .. import schemas as S
+from ..functions import sqltext
 from ..functions.numeric import round_half_even, with_rounded
 from ..functions.text import content_format, date_from_iso_text, duration_seconds
 from ..sources import landing as LD
@@ -291,12 +292,6 @@ def youtube_pull_dropouts(
     )
 
 
-def _rate_lookup(mapping, key: Column) -> Column:
-    """Exact-text lookup in a literal map; null for an unlisted key."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(float(v)))])
-    return F.try_element_at(m, key)
-
-
 def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     """Fill absent derived TikTok measures; values already present are kept.
 
@@ -313,7 +308,7 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     )
     df = raw.withColumn("total_engagements", te)
     te = F.col("total_engagements")
-    rate = _rate_lookup(rules.tiktok_rate_per_engagement, F.col("tier"))
+    rate = sqltext.lookup(rules.tiktok_rate_per_engagement, "tier")
     df = with_rounded(
         df,
         {

@@ -11,21 +11,15 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from .. import schemas as S
+from ..functions import sqltext
 from ..functions.numeric import nan_to_null, round_scaled_even, with_rounded
 from ..functions.text import period_month
 
 
-def _literal_map(mapping, value_type=None) -> Column:
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v) if value_type is None else F.lit(v).cast(value_type)]
-    return F.create_map(*pairs)
-
-
 def with_modeled_spend_youtube(df: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     """Spend = round((views / 1000) * rate, 2), rate by exact tier, else the default."""
     rate = F.coalesce(
-        F.try_element_at(_literal_map(rules.youtube_cpm_by_tier, "double"), F.col("tier")),
+        sqltext.lookup(rules.youtube_cpm_by_tier, "tier"),
         F.lit(float(rules.youtube_default_cpm)),
     )
     return with_rounded(
@@ -47,7 +41,7 @@ def with_cost_per_engagement(df: DataFrame) -> DataFrame:
 def funnel_stage(platform: str, rules: C.Rules = C.DEFAULT) -> Column:
     """Funnel stage by exact content format; the platform default otherwise."""
     return F.coalesce(
-        F.try_element_at(_literal_map(rules.funnel_by_format), F.col("content_format")),
+        sqltext.lookup(rules.funnel_by_format, "content_format"),
         F.lit(rules.default_funnel[platform]),
     )
 
@@ -86,13 +80,13 @@ def conform(df: DataFrame, platform: str, keep: tuple = ()) -> DataFrame:
     cols = []
     for f in S.ANALYTICS.fields:
         if f.name == "platform":
-            e = F.lit(platform)
+            e = sqltext.literal(platform)
         elif f.name in present:
-            e = F.col(f.name)
+            e = sqltext.name(f.name)
         else:
-            e = F.lit(None)
-        cols.append(e.cast(f.dataType.simpleString()).alias(f.name))
-    return df.select(*cols, *keep)
+            e = "NULL"
+        cols.append(f"CAST({e} AS {f.dataType.simpleString()}) AS {sqltext.name(f.name)}")
+    return df.selectExpr(*cols, *[sqltext.name(k) for k in keep])
 
 
 def normalize_youtube(

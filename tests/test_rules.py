@@ -216,3 +216,18 @@ def test_campaign_phase_cutoffs(spark):
     )
     got = [r[0] for r in d.select(reports.campaign_phase(C.DEFAULT)).collect()]
     assert got == ["1_Pre-Campaign", "2_Mid-Campaign", "3_Late-Campaign", "3_Late-Campaign"]
+
+
+def test_sql_text_literals_and_lookup(spark):
+    from creatorlens.functions import sqltext
+
+    # Keys with quotes, a backslash and a backtick-named column are made up
+    # to exercise quoting.
+    rates = {"it's": 1.5, "back\\slash": 0.1, "Macro": 3}
+    df = spark.createDataFrame(
+        [("it's",), ("back\\slash",), ("Macro",), ("macro",), (None,)], "`t`` k` string"
+    )
+    got = [r[0] for r in df.select(sqltext.lookup(rates, "t` k")).collect()]
+    assert got == [1.5, 0.1, 3.0, None, None]
+    lit = df.selectExpr(sqltext.literal("a'b\\c"), sqltext.literal(0.1), "1").first()
+    assert lit[0] == "a'b\\c" and lit[1] == 0.1
