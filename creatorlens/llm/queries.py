@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.byte_bpe import decode_ids, encode_texts
+from creatorlens.llm.decontamination import benchmark_matches, contamination
 from creatorlens.llm.exact_dedup import exact_duplicates
+from creatorlens.llm.hidden_markov import score_texts
+from creatorlens.llm.html_text import extract_text
 from creatorlens.llm.language_id import fit_language_model, predict_language
 from creatorlens.sources.tables import read_table
 
@@ -43,3 +46,29 @@ def byte_bpe(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode_ids(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
+
+
+def decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is in the benchmark, and which items."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = contamination(benchmark_matches(docs, read_table(spark, root, "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def html_text(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    pages = read_table(spark, root, "pages")
+    return pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
+
+
+def language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood of every document; one in seven is not learnt from."""
+    docs = read_table(spark, root, "documents")
+    return score_texts(docs.select("doc_id", "text", (_fold("doc_id", 7) == 2).alias("held_out")))
