@@ -14,6 +14,7 @@ from creatorlens.llm.decontamination import benchmark_matches, contamination
 from creatorlens.llm.exact_dedup import exact_duplicates
 from creatorlens.llm.hidden_markov import score_texts
 from creatorlens.llm.html_text import extract_text
+from creatorlens.llm.jaccard_join import similar_documents
 from creatorlens.llm.language_id import fit_language_model, predict_language
 from creatorlens.sources.tables import read_table
 
@@ -72,3 +73,8 @@ def language_model(spark: SparkSession, root: str) -> DataFrame:
     """Likelihood of every document; one in seven is not learnt from."""
     docs = read_table(spark, root, "documents")
     return score_texts(docs.select("doc_id", "text", (_fold("doc_id", 7) == 2).alias("held_out")))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that nearly repeat each other's four-word shingles."""
+    return similar_documents(read_table(spark, root, "documents"), width=4, percent=85)
