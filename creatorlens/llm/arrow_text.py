@@ -71,8 +71,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _byte_codes() -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+def byte_codes() -> np.ndarray:
+    """A 64-bit code for each byte; 0 for the byte 0."""
+    codes = mix(np.arange(256, dtype=np.uint64) * np.uint64(_BASE))
     codes[0] = 0
     return codes
 
@@ -87,6 +88,21 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(pow(_BASE, -1, 1 << 64))
 
 
+class RunHashes:
+    """Hashes of any runs within a sequence of 64-bit codes, wherever they start."""
+
+    def __init__(self, codes: np.ndarray):
+        size = BLOCK_BYTES
+        while size < len(codes):
+            size *= 2
+        power, self.inverse = _powers(size)
+        self.total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * power[: len(codes)], out=self.total[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.inverse[starts])
+
+
 def _hash_words(data: np.ndarray, table: np.ndarray, firsts: np.ndarray):
     """Hash, start and end of each word; a word never crosses ``firsts``."""
     b = table[data]
@@ -98,13 +114,7 @@ def _hash_words(data: np.ndarray, table: np.ndarray, firsts: np.ndarray):
     starts[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    size = BLOCK_BYTES
-    while size < len(b):
-        size *= 2
-    power, inverse = _powers(size)
-    total = np.zeros(len(b) + 1, np.uint64)
-    np.cumsum(_byte_codes()[b] * power[: len(b)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), starts, ends
+    return RunHashes(byte_codes()[b]).of(starts, ends), starts, ends
 
 
 def word_hashes(

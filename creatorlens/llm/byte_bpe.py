@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.llm.arrow_text import mix
+from creatorlens.llm.arrow_text import RunHashes, mix
 
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = (
@@ -106,11 +106,8 @@ class _Encoder:
 
     def encode(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each pre-token has."""
-        total = np.zeros(len(codes) + 1, np.uint64)
-        power, inverse = _char_powers(1 << max(20, int(len(codes)).bit_length()))
-        np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * power[: len(codes)], out=total[1:])
-        ends = np.append(starts[1:], len(codes))
-        hashes = mix((total[ends] - total[starts]) * inverse[starts])
+        runs = RunHashes(mix(codes.astype(np.uint64) + np.uint64(1)))
+        hashes = runs.of(starts, np.append(starts[1:], len(codes)))
         distinct, where, index = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.known = {}
@@ -118,7 +115,7 @@ class _Encoder:
         for h, k in zip(distinct.tolist(), where.tolist(), strict=True):
             found = known.get(h)
             if found is None:
-                text = codes[starts[k] : ends[k]].tobytes().decode("utf-32-le")
+                text = codes[starts[k] : starts[k + 1] if k + 1 < len(starts) else None].tobytes().decode("utf-32-le")
                 found = known[h] = np.array(self.bpe.encode_ordinary(text), np.int32)
             ids.append(found)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -131,16 +128,6 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-@lru_cache(maxsize=1)
-def _char_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)):
-        x = np.full(n + 1, base, np.uint64)
-        x[0] = 1
-        out.append(np.multiply.accumulate(x))
-    return out[0], out[1]
-
-
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
     return _Encoder(path)

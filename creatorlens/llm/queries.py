@@ -16,6 +16,7 @@ from creatorlens.llm.hidden_markov import score_texts
 from creatorlens.llm.html_text import extract_text
 from creatorlens.llm.jaccard_join import similar_documents
 from creatorlens.llm.language_id import fit_language_model, predict_language
+from creatorlens.llm.suffix_dedup import remove_repeats
 from creatorlens.sources.tables import read_table
 
 
@@ -78,3 +79,16 @@ def language_model(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that nearly repeat each other's four-word shingles."""
     return similar_documents(read_table(spark, root, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings found elsewhere too."""
+    found = remove_repeats(read_table(spark, root, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.begin)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
