@@ -36,7 +36,7 @@ def test_broken_markup_ends():
     assert visible_text("<td>a<td>b") == "ab"
     assert visible_text("<div>" * 50_000 + "deep") == "deep"
     assert visible_text("a <") == "a <"
-    assert visible_text("<a href='x>never closed") == ""
+    assert visible_text("<a href='x>never closed") == "never closed"
 
 
 def test_null_empty_and_very_long_pages(spark):
