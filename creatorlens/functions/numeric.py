@@ -165,6 +165,7 @@ def nan_to_null(c) -> Column:
 
 def pct_of_rows(condition: Column, places: int = 1) -> Column:
     """``round(100 * rows meeting condition / rows, places)`` for a group."""
-    hits = F.count_if(condition).cast(COUNT)
-    rows = F.count(F.lit(1)).cast(COUNT)
-    return round_to(F.lit(100).cast(COUNT) * hits / rows, places)
+    hits, rows = F.count_if(condition), F.count(F.lit(1))
+    # Whole numbers only: half a unit is added before the division cuts.
+    units = F.call_function("div", hits * (200 * 10**places) + rows, rows * 2)
+    return units / F.lit(float(10**places))

@@ -338,3 +338,14 @@ def tiktok_measures(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
     return df.withColumn("cost_per_engagement", cpe).select(
         *[F.col(f.name).cast(f.dataType.simpleString()) for f in S.TIKTOK_RAW.fields]
     )
+
+
+# -- roster ------------------------------------------------------------------
+
+def current_roster(roster: DataFrame) -> DataFrame:
+    """One entry per creator handle: the latest added, then the greatest id.
+
+    Values are taken from that entry alone, nulls included.
+    """
+    newest = F.max_by(F.struct(*roster.columns), F.struct("added_at", "roster_id")).alias("_entry")
+    return roster.groupBy("creator_handle").agg(newest).select("_entry.*")

@@ -178,17 +178,23 @@ def platform_trend_approx(analytics: DataFrame, lg_k: int = 14) -> DataFrame:
     Exact distinct counts need every (group, value) pair shuffled; a
     mergeable HyperLogLog sketch per group (``lg_k`` = 14: about 0.8%
     relative error) aggregates map-side in one shuffle.  Small counts are
-    exact because the sketch keeps distinct hashes until it fills.
+    exact because the sketch keeps distinct hashes until it fills.  The sketch
+    leaves out empty text, which counts as one value here.
     """
+
+    def with_empty(column: str) -> Column:
+        return F.coalesce(F.max((F.col(column) == "").cast("int")), F.lit(0))
     g = analytics.groupBy("platform", "period_month").agg(
         F.hll_sketch_agg("creator_handle", lg_k).alias("_c"),
         F.hll_sketch_agg("video_id", lg_k).alias("_v"),
+        with_empty("creator_handle").alias("_c0"),
+        with_empty("video_id").alias("_v0"),
         *_trend_measures(),
     )
     g = g.withColumns(
         {
-            "active_creators": F.hll_sketch_estimate("_c"),
-            "video_count": F.hll_sketch_estimate("_v"),
+            "active_creators": F.hll_sketch_estimate("_c") + F.col("_c0"),
+            "video_count": F.hll_sketch_estimate("_v") + F.col("_v0"),
         }
     )
     return _trend_select(g)
@@ -296,14 +302,21 @@ def engagement_alerts(
     )
     w = Window.partitionBy(*keys).orderBy(F.col("period_month").asc_nulls_first())
     m = monthly.withColumn("_prev", F.lag("_cur", 1).over(w)).where(F.col("_prev").isNotNull())
-    cur, prev = F.col("_cur").cast(RATE), F.col("_prev").cast(RATE)
     # (cur - prev) / prev first, then * 100: narrow decimals keep nine or
     # more fraction digits, so the half-away-from-zero rounding is exact.
-    change = F.when(prev != 0, F.round(((cur - prev) / prev) * F.lit(100), 1))
-    ratio = "decimal(6,4)"
+    # Rates too large for them are compared as doubles.
+    cur, prev = F.col("_cur").try_cast(RATE), F.col("_prev").try_cast(RATE)
+    wide_cur, wide_prev = to_double("_cur"), to_double("_prev")
+    exact_change = F.round(((cur - prev) / prev) * F.lit(100), 1).cast("double")
+    wide_change = F.round((wide_cur - wide_prev) / wide_prev * 100, 1)
+    change = F.when(F.col("_prev") != 0, F.coalesce(exact_change, wide_change))
+
+    def below(share: float) -> Column:
+        return F.coalesce(cur < prev * F.lit(share).cast("decimal(6,4)"), wide_cur < wide_prev * share)
+
     status = (
-        F.when(cur < prev * F.lit(rules.alert_declining_ratio).cast(ratio), F.lit(C.ALERT_DECLINING))
-        .when(cur < prev * F.lit(rules.alert_slight_ratio).cast(ratio), F.lit(C.ALERT_SLIGHT))
+        F.when(below(rules.alert_declining_ratio), F.lit(C.ALERT_DECLINING))
+        .when(below(rules.alert_slight_ratio), F.lit(C.ALERT_SLIGHT))
         .otherwise(F.lit(C.ALERT_STABLE))
     )
     if markers:
@@ -318,9 +331,9 @@ def engagement_alerts(
         "creator_handle",
         "platform",
         "period_month",
-        round_to(cur, 5).alias("current_er"),
-        round_to(prev, 5).alias("prior_er"),
-        to_double(change).alias("er_pct_change"),
+        round_to("_cur", 5).alias("current_er"),
+        round_to("_prev", 5).alias("prior_er"),
+        change.alias("er_pct_change"),
         status.alias("alert_status"),
     ).orderBy(
         F.col("er_pct_change").asc_nulls_first(),

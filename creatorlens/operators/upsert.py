@@ -20,6 +20,7 @@ from .ingest import tiktok_measures
 from .normalize import normalize_tiktok, normalize_youtube
 
 UPSERT_COLUMNS = S.ANALYTICS_COLUMNS + ["snapshot_name"]
+POST_KEY = ["platform", "video_id"]
 
 # The newest-state order: greater snapshot, then views, then likes, then the
 # remaining columns, so the same row wins however the rows are grouped.
@@ -55,11 +56,3 @@ def newest_per_post(rows: DataFrame) -> DataFrame:
         .where(F.col("_r") == 1)
         .select(*UPSERT_COLUMNS)
     )
-
-
-def merge_into(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Merge normalized rows (with snapshot names) into a keyed table."""
-    rows = new_rows.select(*UPSERT_COLUMNS)
-    if current is not None:
-        rows = current.select(*UPSERT_COLUMNS).unionByName(rows)
-    return newest_per_post(rows)

@@ -9,19 +9,22 @@ stop: a rerun ends with the same outputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import readout, reports, scoring
 from ..operators.upsert import (
+    POST_KEY,
     UPSERT_COLUMNS,
-    merge_into,
+    newest_per_post,
     normalized_tiktok_snapshots,
     normalized_youtube_snapshots,
 )
 from ..sources import landing as LD
-from ..sources import sinks, snapshots
+from ..sources import keyed, sinks, snapshots
 from . import pipeline
 
 
@@ -71,20 +74,25 @@ def run_youtube_pull(
 ) -> bool:
     """Append pull snapshot ``snapshot_name`` to the table at ``youtube_dir``.
 
-    Older snapshots are untouched.  A snapshot already committed is not
-    written again, so a rerun after a stop keeps one copy.  When the pull
-    yields no row nothing is kept.  Returns whether the snapshot exists.
+    Older snapshots are untouched.  The drop-outs and the snapshot are steps of
+    their own: each is skipped once it is complete, so a rerun after a stop does
+    what is missing and keeps one copy.  The pull's rows are stored beside the
+    table first; without any, no snapshot is published.  Returns whether the
+    snapshot exists.
     """
     target = snapshot_path(youtube_dir, snapshot_name)
+    if dropouts_path and not sinks.committed(spark, dropouts_path):
+        sinks.write_table(pipeline.youtube_pull_dropouts(roster, landing, rules), dropouts_path)
     if sinks.committed(spark, target):
         return True
-    rows = pipeline.youtube_pull(roster, landing, snapshot_name, rules).drop("snapshot_name")
-    sinks.write_table(rows, target)
-    if dropouts_path:
-        sinks.write_table(pipeline.youtube_pull_dropouts(roster, landing, rules), dropouts_path)
-    if spark.read.parquet(target).isEmpty():
-        sinks.remove_own_output(spark, target)
+    staged = f"{youtube_dir.rstrip('/')}_pulled/{snapshot_name}"
+    if not sinks.committed(spark, staged):
+        rows = pipeline.youtube_pull(roster, landing, snapshot_name, rules)
+        sinks.write_table(rows.drop("snapshot_name"), staged)
+    pulled = spark.read.parquet(staged)
+    if pulled.isEmpty():
         return False
+    sinks.write_table(pulled, target)
     return True
 
 
@@ -174,6 +182,34 @@ def run_report_views(
     return out
 
 
+def run_csv_export(spark: SparkSession, tables: dict, out_dir: str) -> DataFrame:
+    """Export tables as CSV, read each back by column name and profile it.
+
+    One row per table and column: its position in the header, how many values
+    it has, the characters of its text and the sum of its counts.
+    """
+    paths = sinks.export_tables(tables, out_dir, fmt="csv")
+    profiles = []
+    for name, df in tables.items():
+        back = sinks.read_csv_table(spark, paths[name], df.schema)
+        none = F.lit(None).cast("bigint")
+        columns = []
+        for k, f in enumerate(df.schema.fields):
+            kind, value = f.dataType.simpleString(), F.col(f"`{f.name}`")
+            columns.append(
+                F.struct(
+                    F.lit(name).alias("table_name"),
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(k + 1).cast("bigint").alias("position"),
+                    F.count(value).alias("value_count"),
+                    (F.sum(F.length(value)) if kind == "string" else none).alias("text_length"),
+                    (F.sum(value) if kind == "bigint" else none).alias("count_total"),
+                )
+            )
+        profiles.append(back.agg(F.array(*columns).alias("_c")).select(F.inline("_c")))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # -- Readout ------------------------------------------------------------------------
 
 def run_readout(
@@ -235,16 +271,15 @@ def run_landing_validation(spark: SparkSession, landing: DataFrame, out_dir: str
     """Verdict per landed row; failures to a quarantine table, current rows kept.
 
     Bodies are validated once into a stored narrow status table.  The
-    quarantine is a map-only filter; current responses are joined back to
-    their bodies by landing id, so bodies cross one shuffle.
+    quarantine and the current responses are joined back to their bodies by
+    landing id.
     """
     status = materialize(spark, LD.landing_status(landing), _out(out_dir, "landing_status"))
     verdicts = LD.verdicts_from_status(status)
     sinks.write_table(verdicts, _out(out_dir, "landing_verdicts"))
     v = spark.read.parquet(_out(out_dir, "landing_verdicts"))
-    quarantine = landing.withColumn("verdict", LD.status_verdict(landing)).where(
-        F.col("verdict").isNotNull()
-    )
+    failed = status.where(F.col("_failed").isNotNull()).select("landing_id", F.col("_failed").alias("verdict"))
+    quarantine = landing.join(failed, "landing_id").select(*landing.columns, "verdict")
     sinks.write_table(quarantine, _out(out_dir, "landing_quarantine"))
     current_ids = v.where(F.col("verdict") == LD.CURRENT).select("landing_id")
     sinks.write_table(landing.join(current_ids, "landing_id", "left_semi"), _out(out_dir, "landing_current"))
@@ -253,13 +288,15 @@ def run_landing_validation(spark: SparkSession, landing: DataFrame, out_dir: str
 
 # -- Keyed analytics upsert ---------------------------------------------------------
 
-def _versions(spark: SparkSession, table_dir: str) -> list:
-    """Committed version numbers of the keyed table, ascending."""
-    out = []
-    for name in sinks.list_dirs(spark, _out(table_dir, "manifest")):
-        if name.startswith("v=") and sinks.committed(spark, _out(_out(table_dir, "manifest"), name)):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _snapshot_states(platform: str, raw: DataFrame) -> DataFrame:
+    """Row count and content hash of each snapshot, whatever the rows' order."""
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).cast("string")
+    return (
+        raw.where(F.col("snapshot_name").isNotNull())
+        .groupBy("snapshot_name")
+        .agg(F.count(F.lit(1)).alias("row_count"), content.alias("content"))
+        .select(F.lit(platform).alias("platform"), "snapshot_name", "row_count", "content")
+    )
 
 
 def run_analytics_upsert(
@@ -269,47 +306,33 @@ def run_analytics_upsert(
     table_dir: str,
     rules: C.Rules = C.DEFAULT,
 ) -> DataFrame:
-    """Merge every snapshot not yet merged into the keyed analytics table.
-
-    Versions live under ``table_dir/data/v=N``; a version counts only once
-    its manifest (the list of merged snapshots) is committed under
-    ``table_dir/manifest/v=N``.  A run stopped half-way leaves no manifest,
-    so the rerun repeats the merge; a snapshot listed in the manifest is
-    never merged twice.  The merge keeps the row of the greatest snapshot
-    per post, so an older snapshot arriving late never replaces a newer row.
+    """Merge new and changed snapshots into the keyed analytics table.
+
+    ``table_dir/merged/v=N`` records the state of each snapshot that merge N
+    has seen.  A snapshot with late rows differs from its recorded state and is
+    merged again; merging keeps the row of the greatest snapshot per post, so
+    repeating a merge changes nothing and an older snapshot arriving late never
+    replaces a newer row.  The record is written last: a run stopped before it
+    merges again.
     """
-    versions = _versions(spark, table_dir)
-    merged = set()
-    current = None
-    if versions:
-        n = versions[-1]
-        man = spark.read.parquet(_out(_out(table_dir, "manifest"), f"v={n}"))
-        merged = {(r["platform"], r["snapshot_name"]) for r in man.collect()}
-        current = spark.read.parquet(_out(_out(table_dir, "data"), f"v={n}"))
-    else:
-        n = 0
-    # The snapshot list is a handful of names per platform, not data rows.
-    available = {
-        (C.YOUTUBE, r[0]) for r in youtube_raw.select("snapshot_name").distinct().collect()
-    } | {(C.TIKTOK, r[0]) for r in tiktok_raw.select("snapshot_name").distinct().collect()}
-    pending = sorted(s for s in available - merged if s[1] is not None)
-    if not pending:
-        if current is None:
-            raise snapshots.NoSnapshotError("no snapshot to merge")
-        return current
-    yt_new = [s for p, s in pending if p == C.YOUTUBE]
-    tt_new = [s for p, s in pending if p == C.TIKTOK]
-    rows = normalized_youtube_snapshots(
-        youtube_raw.where(F.col("snapshot_name").isin(yt_new)), rules
-    ).unionByName(
-        normalized_tiktok_snapshots(tiktok_raw.where(F.col("snapshot_name").isin(tt_new)), rules)
-    )
-    table = merge_into(current, rows)
-    n += 1
-    data_path = _out(_out(table_dir, "data"), f"v={n}")
-    sinks.write_table(table, data_path)
-    manifest = spark.createDataFrame(
-        sorted(merged | set(pending)), "platform string, snapshot_name string"
-    )
-    sinks.write_table(manifest.coalesce(1), _out(_out(table_dir, "manifest"), f"v={n}"))
-    return spark.read.parquet(data_path).select(*UPSERT_COLUMNS)
+    found = _snapshot_states(C.YOUTUBE, youtube_raw).unionByName(_snapshot_states(C.TIKTOK, tiktok_raw))
+    # One entry per snapshot: a handful of names per platform, not data rows.
+    states = {tuple(r) for r in found.collect()}
+    if not states:
+        raise snapshots.NoSnapshotError("no snapshot to merge")
+    records = [v for v in sinks.list_dirs(spark, _out(table_dir, "merged")) if sinks.committed(spark, f"{table_dir}/merged/{v}")]
+    newest = max(records, key=lambda v: int(v[2:]), default=None)
+    merged = {tuple(r) for r in spark.read.parquet(f"{table_dir}/merged/{newest}").collect()} if newest else set()
+    pending = {(platform, name) for platform, name, *_ in states - merged}
+    if pending:
+        yt_new, tt_new = ([name for p, name in pending if p == platform] for platform in (C.YOUTUBE, C.TIKTOK))
+        rows = normalized_youtube_snapshots(
+            youtube_raw.where(F.col("snapshot_name").isin(yt_new)), rules
+        ).unionByName(
+            normalized_tiktok_snapshots(tiktok_raw.where(F.col("snapshot_name").isin(tt_new)), rules)
+        )
+        version = max(keyed.versions(spark, table_dir), default=0) + 1
+        keyed.merge_keyed(rows.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post, version)
+        record = spark.createDataFrame(sorted(states), "platform string, snapshot_name string, row_count long, content string")
+        sinks.write_table(record.coalesce(1), f"{table_dir}/merged/v={version}")
+    return keyed.read_keyed(spark, table_dir).select(*UPSERT_COLUMNS)

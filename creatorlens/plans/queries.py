@@ -10,9 +10,11 @@ write under a fresh folder inside the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import ingest, normalize, readout, reports, scoring
+from ..schemas import YOUTUBE_RAW as YOUTUBE_RAW_SCHEMA
 from ..session import new_work_dir
 from ..sources import snapshots
 from ..sources.tables import (
@@ -103,11 +105,26 @@ def title_formats(spark, root):
     return ingest.title_formats(ingest.recent_videos(landing), ingest.video_stats(landing))
 
 
-def youtube_pull(spark, root, snapshot_name: str = DEFAULT_PULL_SNAPSHOT):
-    """Raw YouTube rows of a new pull snapshot from the landed responses."""
-    return pipeline.youtube_pull(
-        _t(spark, root, CREATOR_ROSTER), _t(spark, root, API_LANDING), snapshot_name
+def youtube_pull(
+    spark, root, snapshot_name: str = DEFAULT_PULL_SNAPSHOT, work_dir: str | None = None
+):
+    """Write a new pull snapshot and its drop-outs; the rows of that snapshot.
+
+    Give the same ``work_dir`` again to resume a pull that was stopped.
+    """
+    out = work_dir or new_work_dir(spark, "youtube_pull")
+    jobs.run_youtube_pull(
+        spark, _t(spark, root, CREATOR_ROSTER), _t(spark, root, API_LANDING),
+        f"{out}/youtube_raw", snapshot_name, f"{out}/youtube_pull_dropouts",
     )
+    none = spark.createDataFrame([], YOUTUBE_RAW_SCHEMA)
+    written = jobs.youtube_table(spark, none, f"{out}/youtube_raw")
+    return written.where(F.col("snapshot_name") == snapshot_name)
+
+
+def creator_roster_current(spark, root):
+    """The current roster entry of each creator handle."""
+    return ingest.current_roster(_t(spark, root, CREATOR_ROSTER))
 
 
 def youtube_pull_dropouts(spark, root):
@@ -153,17 +170,20 @@ def normalize_legacy_youtube(spark, root):
 
 
 def build_analytics(spark, root):
-    """The analytics table: normalized newest snapshots of both platforms."""
-    return analytics(spark, root)
+    """Write the analytics table: normalized newest snapshots of both platforms."""
+    return _written_analytics(spark, root, new_work_dir(spark, "analytics"))
+
 
+def analytics_upsert(spark, root, work_dir: str | None = None):
+    """Keyed analytics over every snapshot; the newest state of each post.
 
-def analytics_upsert(spark, root):
-    """Keyed analytics over every snapshot; the newest state of each post."""
+    Give the same ``work_dir`` again to merge what has changed since.
+    """
     return jobs.run_analytics_upsert(
         spark,
         _t(spark, root, YOUTUBE_RAW),
         _t(spark, root, TIKTOK_RAW),
-        new_work_dir(spark, "analytics_upsert"),
+        work_dir or new_work_dir(spark, "analytics_upsert"),
     )
 
 
@@ -328,32 +348,45 @@ def readout_run(spark, root):
     return jobs.run_readout(spark, a, scorecard, out)
 
 
-def campaign_refresh(spark, root, snapshot_name: str = DEFAULT_PULL_SNAPSHOT):
-    """Full refresh from landed responses to the readout row."""
+def report_csv_export(spark, root):
+    """Analytics, the report views and the older-layout table as CSV, profiled."""
+    out = new_work_dir(spark, "csv_export")
+    a = _written_analytics(spark, root, out)
+    tables = {"analytics": a, **pipeline.report_views(a), YOUTUBE_RAW_LEGACY: _t(spark, root, YOUTUBE_RAW_LEGACY)}
+    return jobs.run_csv_export(spark, tables, f"{out}/csv")
+
+
+def campaign_refresh(
+    spark, root, snapshot_name: str = DEFAULT_PULL_SNAPSHOT, work_dir: str | None = None
+):
+    """Full refresh from landed responses to the readout row.
+
+    Give the same ``work_dir`` again to resume a refresh that was stopped.
+    """
     return jobs.run_campaign_refresh(
         spark,
         _t(spark, root, CREATOR_ROSTER),
         _t(spark, root, API_LANDING),
         _t(spark, root, YOUTUBE_RAW),
         _t(spark, root, TIKTOK_RAW),
-        new_work_dir(spark, "campaign_refresh"),
+        work_dir or new_work_dir(spark, "campaign_refresh"),
         snapshot_name,
     )
 
 
 # -- streaming ------------------------------------------------------------------------------
 
-def tiktok_stream_ingest(spark, root):
+def tiktok_stream_ingest(spark, root, work_dir: str | None = None):
     """TikTok rows consumed as a stream into the keyed analytics table."""
     from ..streaming.tiktok_stream import run_tiktok_stream
 
     return run_tiktok_stream(spark, f"{root.rstrip('/')}/{TIKTOK_RAW}.parquet",
-                             new_work_dir(spark, "tiktok_stream"))
+                             work_dir or new_work_dir(spark, "tiktok_stream"))
 
 
-def landing_stream_validation(spark, root):
+def landing_stream_validation(spark, root, work_dir: str | None = None):
     """Landed responses consumed as a stream: quarantine and current responses."""
     from ..streaming.landing_stream import run_landing_stream
 
     return run_landing_stream(spark, f"{root.rstrip('/')}/{API_LANDING}.parquet",
-                              new_work_dir(spark, "landing_stream"))
+                              work_dir or new_work_dir(spark, "landing_stream"))

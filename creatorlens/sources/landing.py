@@ -27,13 +27,25 @@ VIDEOS = "videos"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one well-formed JSON object.
+    """True when ``body`` as a whole is one well-formed JSON object.
 
-    ``json_object_keys`` reads the whole document and is null for invalid
-    JSON or a non-object; the closing-brace test rejects trailing text.
+    Spark's parser stops at the end of the first value.  So the body is also
+    read as the only element of an array and as the only field of an object:
+    text behind it would have to close both.  The second reading refuses what
+    JSON does not allow, such as single quotes; repeated keys are allowed.
     """
+    strict = {
+        "columnNameOfCorruptRecord": "_bad",
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    in_array = F.concat(F.lit("["), body, F.lit("]"))
+    in_object = F.concat(F.lit('{"v":'), body, F.lit("}"))
     return F.coalesce(
-        F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$"), F.lit(False)
+        F.json_object_keys(body).isNotNull()
+        & (F.json_array_length(in_array) == 1)
+        & F.from_json(in_object, "_bad string", strict)["_bad"].isNull(),
+        F.lit(False),
     )
 
 

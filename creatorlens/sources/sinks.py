@@ -8,6 +8,9 @@ itself in the same run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .snapshots import text_to_long
 
 
 def _path(spark: SparkSession, path: str):
@@ -35,13 +38,6 @@ def list_dirs(spark: SparkSession, path: str) -> list:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def remove_own_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run has just written (never an input path)."""
-    fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list | None = None) -> None:
     """Write ``df`` as Parquet, replacing the previous table at ``path``."""
     w = df.write.mode("overwrite")
@@ -67,55 +63,53 @@ def write_tables(tables: dict, max_parallel: int = 8) -> None:
         f.result()
 
 
+# Quotes are doubled, everything else in a field stands as it is.
+_CSV = {"header": "true", "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": ""}
+
+
 def write_csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Export as CSV with a header; quoted fields may hold newlines.
+    """Export as CSV with a header, replacing the previous export.
 
-    ``single_file`` is for small reports only: it funnels the rows into one
-    task to produce one file.
+    Quoted fields may hold line ends; null and empty text are both an empty
+    field.  ``single_file`` is for small reports: all rows pass one task.
     """
     out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    kept = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    out.write.mode("overwrite").options(**_CSV, **kept).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV export by header name, all text, then cast to ``schema``.
 
-    Binding by name (not position) lets two column layouts share a reader;
-    empty fields are null and quoted fields may span lines.
+    Binding by name (not position) lets two column layouts share a reader.
+    Empty fields are null, quoted fields may span lines, and a count written as
+    ``5.0`` is 5.
     """
-    from pyspark.sql import functions as F
-
-    text = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    cols = []
+    text = spark.read.options(**_CSV, multiLine="true", inferSchema="false").csv(path)
     present = set(text.columns)
+    cols = []
     for f in schema.fields:
-        c = F.col(f.name) if f.name in present else F.lit(None)
-        cols.append(c.try_cast(f.dataType.simpleString()).alias(f.name))
+        kind = f.dataType.simpleString()
+        if f.name not in present:
+            value = F.lit(None).cast(kind)
+        elif kind in ("bigint", "int"):
+            value = text_to_long(f.name).cast(kind)
+        else:
+            value = F.col(f"`{f.name}`").try_cast(kind)
+        cols.append(value.alias(f.name))
     return text.select(*cols)
 
 
-def export_tables(tables: dict, out_dir: str, fmt: str = "parquet") -> dict:
+def export_tables(tables: dict, out_dir: str, fmt: str = "parquet", single_file: bool = False) -> dict:
     """Export named tables under ``out_dir``, replacing earlier exports.
 
-    ``fmt`` is ``parquet`` or ``csv`` (with a header, one file per table, for
-    small reports handed to dashboard tools).  Returns name -> path.
+    ``fmt`` is ``parquet`` or ``csv`` with a header.  ``single_file`` gives one
+    CSV file per table, for small reports.  Returns name -> path.
     """
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
     if fmt == "csv":
         for name, df in tables.items():
-            write_csv_export(df, paths[name], single_file=True)
+            write_csv_export(df, paths[name], single_file)
     elif fmt == "parquet":
         write_tables({paths[name]: df for name, df in tables.items()})
     else:

@@ -100,7 +100,8 @@ _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _WIDE = "decimal(38,18)"
 
 
-def _text_to_long(c):
+def text_to_long(c):
+    """The whole number that a text column spells, such as 5.0 or 1e3; else null."""
     s = F.col(c)
     d = F.when(s.rlike(_NUMBER), F.trim(s).try_cast(_WIDE))
     whole = d == F.floor(d)
@@ -130,7 +131,7 @@ def type_legacy_layout(text_df: DataFrame) -> DataFrame:
     cols = []
     for f in YOUTUBE_LEGACY.fields:
         if isinstance(f.dataType, T.LongType):
-            e = _text_to_long(f.name)
+            e = text_to_long(f.name)
         elif isinstance(f.dataType, T.DoubleType):
             e = _text_to_double(f.name)
         elif isinstance(f.dataType, T.DateType):

@@ -23,14 +23,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, paths) -> DataFrame:
-    """Read and union (by column name) one or more Parquet paths."""
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = [spark.read.parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -6,9 +6,8 @@ Two streaming queries read the landing table as files arrive:
   ``malformed`` or valid) and writes failed rows to a quarantine table in the
   micro-batch they arrive in, one folder per batch, so a replayed batch
   overwrites its own output;
-* a stateful one that keeps, per (endpoint, request key), the greatest
-  ``(fetched_at, landing_id)`` of the valid rows in Spark's state store and
-  merges each batch's updates into a versioned table of current responses.
+* one that merges each batch's valid rows into a keyed table with the greatest
+  ``(fetched_at, landing_id)`` per (endpoint, request key).
 
 The verdict of any row is then a join of the row log with the current
 responses, so a row first current becomes superseded as soon as a later
@@ -17,13 +16,13 @@ valid response for its request has been merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..sources import landing as LD
-from ..sources import sinks
-from .source import committed_versions, read_stream
+from ..sources import keyed, sinks
+from .source import read_stream
 
 
 def _log_batch(work_dir: str):
@@ -48,19 +47,20 @@ def _log_batch(work_dir: str):
     return write
 
 
+REQUEST = ["endpoint", "request_key"]
+
+
+def _newest_per_request(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("fetched_at", "landing_id")).alias("_m")
+    return rows.groupBy(*REQUEST).agg(latest).select(*REQUEST, "_m.fetched_at", "_m.landing_id")
+
+
 def _merge_current(work_dir: str):
     def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        root = f"{work_dir}/current"
-        earlier = [v for v in committed_versions(spark, root) if v < epoch]
-        rows = batch.select("endpoint", "request_key", "fetched_at", "landing_id")
-        if earlier:
-            rows = spark.read.parquet(f"{root}/v={earlier[-1]}").unionByName(rows)
-        w = Window.partitionBy("endpoint", "request_key").orderBy(
-            F.col("fetched_at").desc_nulls_last(), F.col("landing_id").desc_nulls_last()
-        )
-        best = rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        sinks.write_table(best, f"{root}/v={epoch}")
+        batch.persist()
+        rows = batch.select(*REQUEST, "fetched_at", "landing_id")
+        keyed.merge_keyed(rows, f"{work_dir}/current", REQUEST, _newest_per_request, epoch)
+        batch.unpersist()
 
     return merge
 
@@ -81,12 +81,8 @@ def start_landing_streams(
     valid = landing.where(
         (F.col("http_status") == 200) & LD.is_json_object(F.col("body"))
     ).select("endpoint", "request_key", "fetched_at", "landing_id")
-    newest = valid.groupBy("endpoint", "request_key").agg(
-        F.max(F.struct("fetched_at", "landing_id")).alias("_m")
-    ).select("endpoint", "request_key", "_m.fetched_at", "_m.landing_id")
     current_writer = (
-        newest.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work_dir}/checkpoint_current")
+        valid.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint_current")
         .foreachBatch(_merge_current(work_dir))
     )
     if available_now:
@@ -98,11 +94,9 @@ def start_landing_streams(
 def landing_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Verdict of every row logged so far, from the log and current responses."""
     log = spark.read.parquet(f"{work_dir}/log").drop("batch")
-    versions = committed_versions(spark, f"{work_dir}/current")
-    if versions:
-        cur = spark.read.parquet(f"{work_dir}/current/v={versions[-1]}").select(
-            F.col("landing_id").alias("_cur_id")
-        )
+    current = keyed.read_keyed(spark, f"{work_dir}/current")
+    if current is not None:
+        cur = current.select(F.col("landing_id").alias("_cur_id"))
         log = log.join(cur, log["landing_id"] == cur["_cur_id"], "left")
     else:
         log = log.withColumn("_cur_id", F.lit(None).cast("long"))

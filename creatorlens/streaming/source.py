@@ -23,17 +23,3 @@ def read_stream(
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
-
-
-def committed_versions(spark: SparkSession, root: str) -> list:
-    """Version numbers ``N`` of ``root/v=N`` folders whose write completed."""
-    from ..sources import sinks
-
-    out = []
-    for name in sinks.list_dirs(spark, root):
-        if name.startswith("v=") and sinks.committed(spark, f"{root}/{name}"):
-            try:
-                out.append(int(name[2:]))
-            except ValueError:
-                continue
-    return sorted(out)

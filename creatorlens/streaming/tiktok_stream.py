@@ -1,54 +1,34 @@
 """Streaming TikTok ingest: keep each post's newest normalized state.
 
 Export rows arrive in any order.  Each row is normalized on arrival (measures
-filled, analytics columns), then a streaming aggregation keeps, per post, the
-greatest ``(snapshot_name, view_count, like_count, ...)`` struct in Spark's
-state store, so a row from an older snapshot arriving late never wins.  Each
-micro-batch's updated posts are merged into a versioned keyed table; the
-merge keeps the greater row per key, so a replayed batch after a restart
-changes nothing.  Progress lives in the stream's checkpoint folder.
+filled, analytics columns) and each micro-batch is merged into the buckets of a
+keyed table that its posts fall in.  The merge keeps the greater row per key, so
+a row from an older snapshot arriving late never wins and a batch replayed after
+a restart changes nothing.  The table is the only state: the stream keeps no
+keys of its own.  Progress lives in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import config as C
 from .. import schemas as S
 from ..operators.upsert import (
-    NEWEST_ORDER,
+    POST_KEY,
     UPSERT_COLUMNS,
-    merge_into,
+    newest_per_post,
     normalized_tiktok_snapshots,
 )
-from ..sources import sinks
-from .source import committed_versions, read_stream
-
-
-def newest_state_stream(rows: DataFrame) -> DataFrame:
-    """Per non-null video id, the greatest normalized row seen so far."""
-    best = F.max(F.struct(*[F.col(c) for c in NEWEST_ORDER])).alias("_best")
-    agg = rows.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(best)
-    return agg.select(
-        *[
-            (F.col("video_id") if c == "video_id" else F.col(f"_best.{c}")).alias(c)
-            if c != "platform"
-            else F.lit(C.TIKTOK).alias("platform")
-            for c in S.ANALYTICS_COLUMNS
-        ],
-        F.col("_best.snapshot_name").alias("snapshot_name"),
-    )
+from ..sources import keyed
+from .source import read_stream
 
 
 def _merge_batch(table_dir: str):
     def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        data = f"{table_dir}/data"
-        earlier = [v for v in committed_versions(spark, data) if v < epoch]
-        current = spark.read.parquet(f"{data}/v={earlier[-1]}") if earlier else None
-        merged = merge_into(current, batch.select(*UPSERT_COLUMNS))
-        sinks.write_table(merged, f"{data}/v={epoch}")
+        batch.persist()
+        keyed.merge_keyed(batch.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post, epoch)
+        batch.unpersist()
 
     return merge
 
@@ -63,9 +43,9 @@ def start_tiktok_stream(
 ):
     """Start the ingest stream; returns the running query."""
     raw = read_stream(spark, source_path, S.TIKTOK_RAW, max_files_per_trigger)
-    state = newest_state_stream(normalized_tiktok_snapshots(raw, rules))
     writer = (
-        state.writeStream.outputMode("update")
+        normalized_tiktok_snapshots(raw, rules)
+        .writeStream
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(_merge_batch(work_dir))
     )
@@ -74,11 +54,11 @@ def start_tiktok_stream(
 
 
 def read_keyed_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The newest committed version of the keyed TikTok table."""
-    versions = committed_versions(spark, f"{work_dir}/data")
-    if not versions:
+    """The keyed TikTok table after the last finished merge."""
+    table = keyed.read_keyed(spark, work_dir)
+    if table is None:
         return spark.createDataFrame([], S.ANALYTICS.add("snapshot_name", S.S))
-    return spark.read.parquet(f"{work_dir}/data/v={versions[-1]}").select(*UPSERT_COLUMNS)
+    return table.select(*UPSERT_COLUMNS)
 
 
 def run_tiktok_stream(

@@ -41,24 +41,27 @@ def _decimals(x: float) -> int:
     return len(s.split(".")[1]) if "." in s else 0
 
 
-def close(a, b) -> bool:
+def close(a, b, places: int) -> bool:
+    """Equal, or one unit apart at ``places``: a decimal tie rounded either way."""
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
         return a == b
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        if a == b:
-            return True
+    if isinstance(a, float) or isinstance(b, float):
         diff = abs(float(a) - float(b))
         if diff <= 1e-9 * max(1.0, abs(float(a)), abs(float(b))):
             return True
-        # One unit in the last rounded place: a decimal tie rounded either way.
-        d = max(_decimals(a), _decimals(b))
-        return d <= 8 and diff <= 10.0 ** (-d) * (1 + 1e-6)
+        return places <= 8 and diff <= 10.0 ** (-places) * (1 + 1e-6)
     return a == b
 
 
+def _places(rows) -> list:
+    """Most decimals that any value of each column has."""
+    columns = zip(*rows)
+    return [max((_decimals(_norm(v)) for v in c if isinstance(_norm(v), float)), default=0) for c in columns]
+
+
 def _sort_key(row):
     out = []
     for v in row:
@@ -87,9 +90,9 @@ def mismatches(got, want, ordered: bool = False, limit: int = 5) -> list:
     if not ordered:
         grows = sorted(grows, key=lambda r: (_sort_key(r), _float_key(r)))
         wrows = sorted(wrows, key=lambda r: (_sort_key(r), _float_key(r)))
-    out = []
+    out, places = [], _places([*grows, *wrows])
     for g, w in zip(grows, wrows):
-        if not all(close(a, b) for a, b in zip(g, w)):
+        if not all(close(a, b, p) for a, b, p in zip(g, w, places)):
             out.append((g, w))
             if len(out) >= limit:
                 break

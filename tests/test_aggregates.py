@@ -225,3 +225,31 @@ def test_phase_view_keeps_every_post(spark):
     got = {r.campaign_phase: r.video_count for r in
            reports.campaign_phases(analytics(spark, rows)).collect()}
     assert got == {"1_Pre-Campaign": 1, "2_Mid-Campaign": 1, "3_Late-Campaign": 1}
+
+
+def test_alerts_on_very_large_rates(spark):
+    rows = [post(period_month="2025-01", engagement_rate=2_000_000.0), post(period_month="2025-02", engagement_rate=1_000_000.0)]
+    r = reports.engagement_alerts(analytics(spark, rows)).first()
+    assert (r.current_er, r.prior_er, r.er_pct_change) == (1e6, 2e6, -50.0)
+    assert r.alert_status == C.ALERT_DECLINING
+
+
+def test_share_of_rows_rounds_exactly(spark):
+    from creatorlens.functions.numeric import pct_of_rows
+
+    # 12.34999994 %, which six fraction digits would push over the tie.
+    share = spark.range(800_583).agg(pct_of_rows(F.col("id") < 98_872).alias("p")).first().p
+    assert share == 12.3
+    assert spark.range(16).agg(pct_of_rows(F.col("id") < 1, 2).alias("p")).first().p == 6.25
+
+
+def test_approximate_trend_counts_empty_text_and_small_groups_exactly(spark):
+    rows = [post(video_id=v, creator_handle=c) for v, c in [("", ""), ("a", "x"), ("b", None), (None, "x")]]
+    rows += [post(period_month="2025-02", video_id=f"v{k}", creator_handle=f"c{k % 90}") for k in range(100)]
+    rows += [post(period_month="2025-03", video_id=f"v{k}") for k in range(5000)]
+    df = analytics(spark, rows)
+    exact = reports.platform_trend(df).collect()
+    for near, want in zip(reports.platform_trend_approx(df).collect(), exact, strict=True):
+        for count in ("active_creators", "video_count"):
+            off = abs(near[count] - want[count])
+            assert off == 0 if want[count] <= 100 else off <= 0.05 * want[count]

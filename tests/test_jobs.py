@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens import schemas as S
-from creatorlens.operators import upsert
-from creatorlens.plans import jobs, pipeline
+from creatorlens.operators import ingest, upsert
+from creatorlens.plans import jobs, pipeline, queries
+from creatorlens.sources import keyed, sinks, snapshots
 from creatorlens.sources import landing as LD
-from creatorlens.sources import snapshots
 from creatorlens.sources.tables import read_table
 from creatorlens.streaming import landing_stream, tiktok_stream
 
@@ -149,6 +149,41 @@ def test_pull_snapshot_written_once(spark, scratch):
     assert not os.path.exists(f"{target}/snapshot_name=youtube_raw_20250801_060000")
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def _tables_under(spark, root):
+    found = {}
+    for folder, _, names in os.walk(root):
+        if "_SUCCESS" in names:
+            found[os.path.relpath(folder, root)] = sorted(map(str, spark.read.parquet(folder).collect()))
+    return found
+
+
+def test_refresh_stopped_after_any_write_ends_the_same(spark, scratch, data_dir, monkeypatch):
+    root, write = f"{data_dir}/sf0.001", sinks.write_table
+    whole = queries.campaign_refresh(spark, root, work_dir=f"{scratch}/whole").collect()
+    want = _tables_under(spark, f"{scratch}/whole")
+    assert any("youtube_pull_dropouts" in k for k in want)
+    for last in range(1, 5):
+        done = []
+
+        def stop_after(df, path, *args, done=done, last=last, **more):
+            if len(done) == last:
+                raise Stopped
+            write(df, path, *args, **more)
+            done.append(path)
+
+        work = f"{scratch}/stopped{last}"
+        monkeypatch.setattr(sinks, "write_table", stop_after)
+        with pytest.raises(Stopped):
+            queries.campaign_refresh(spark, root, work_dir=work)
+        monkeypatch.setattr(sinks, "write_table", write)
+        assert queries.campaign_refresh(spark, root, work_dir=work).collect() == whole
+        assert _tables_under(spark, work) == want
+
+
 def test_modeling_fails_before_writing_without_snapshot(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     yt = read_table(spark, root, "youtube_raw")
@@ -172,22 +207,40 @@ TT_ROWS = [
 ]
 
 
-def test_newest_state_is_order_independent(spark):
+def test_newest_state_is_order_independent(spark, scratch):
     rows = upsert.normalized_tiktok_snapshots(tiktok(spark, TT_ROWS))
     whole = {r.video_id: r for r in upsert.newest_per_post(rows).collect()}
     assert (whole["a"].snapshot_name, whole["a"].view_count) == ("tiktok_raw_2", 20)
     assert (whole["b"].view_count, whole["b"].like_count) == (9, 3)
     assert set(whole) == {"a", "b", "c"}
     # Merge snapshots one at a time, newest first and one twice.
-    table = None
-    for snap in ["tiktok_raw_3", "tiktok_raw_2", "tiktok_raw_1", "tiktok_raw_2"]:
-        part = rows.where(F.col("snapshot_name") == snap)
-        # Rebuild from collected rows so each step starts from a stored state.
-        table = spark.createDataFrame(upsert.merge_into(table, part).collect(), rows.schema)
-    step = {r.video_id: r for r in table.collect()}
+    for n, snap in enumerate(["tiktok_raw_3", "tiktok_raw_2", "tiktok_raw_1", "tiktok_raw_2"]):
+        part = rows.where(F.col("snapshot_name") == snap).select(*upsert.UPSERT_COLUMNS)
+        keyed.merge_keyed(part, f"{scratch}/t", upsert.POST_KEY, upsert.newest_per_post, n)
+    step = {r.video_id: r for r in keyed.read_keyed(spark, f"{scratch}/t").select(*upsert.UPSERT_COLUMNS).collect()}
     assert step == whole
 
 
+def test_merge_leaves_other_buckets_alone(spark, scratch):
+    newest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    rows = spark.range(500).selectExpr("id as k", "0 as v")
+    keyed.merge_keyed(rows, scratch, ["k"], newest, 0)
+    keyed.merge_keyed(spark.createDataFrame([(7, 5)], "k long, v int"), scratch, ["k"], newest, 1)
+    assert len([n for n in os.listdir(f"{scratch}/data/v=1") if n.startswith("bucket=")]) == 1
+    table = keyed.read_keyed(spark, scratch)
+    assert table.count() == 500 and table.where("v = 5").first().k == 7
+    # A merge stopped before its layout was written has not happened.
+    newest(rows).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{scratch}/data/v=2")
+    assert keyed.versions(spark, scratch) == [0, 1]
+
+
+def test_late_rows_of_a_merged_snapshot_are_merged(spark, scratch):
+    yt = youtube(spark, []).limit(0)
+    jobs.run_analytics_upsert(spark, yt, tiktok(spark, TT_ROWS), scratch)
+    late = tiktok(spark, [*TT_ROWS, _tt("late", "tiktok_raw_1", 3)])
+    assert "late" in {r.video_id for r in jobs.run_analytics_upsert(spark, yt, late, scratch).collect()}
+
+
 def test_upsert_job_resumes_without_double_merge(spark, scratch):
     tt = tiktok(spark, TT_ROWS)
     yt = youtube(spark, [dict(snapshot_name="youtube_raw_1", video_id="y", view_count=1,
@@ -233,18 +286,50 @@ def test_landing_stream_matches_batch_verdicts(spark, scratch):
 
 
 def test_csv_export_round_trip_by_column_name(spark, scratch):
-    from creatorlens import schemas as S
-    from creatorlens.sources import sinks
-
     # Invented rows with a quoted, multi-line, non-ASCII title and a missing count.
     rows = [dict(snapshot_name="youtube_raw_1", platform="YouTube", creator_handle="Inès ✨",
                  video_id="a", title='He said "wow",\nthen left', view_count=5,
                  engagement_rate=0.00073, published_date=dt.date(2024, 2, 9)),
             dict(snapshot_name="youtube_raw_1", platform="YouTube", creator_handle="b",
-                 video_id="b", title="plain", view_count=None)]
+                 video_id="b", title=" \\ spaced\r\n, ", view_count=None)]
     df = youtube(spark, rows)
     paths = sinks.export_tables({"youtube_raw": df.select(*reversed(df.columns))},
                                 scratch, fmt="csv")
     back = sinks.read_csv_table(spark, paths["youtube_raw"], S.YOUTUBE_RAW)
     assert back.columns == df.columns
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_counts_with_a_decimal_part(spark, scratch):
+    # Made-up export of another tool that writes counts as decimals.
+    spark.createDataFrame([("a", "5.0"), ("b", "1e3"), ("c", "x")], "video_id string, view_count string").write.option("header", True).csv(f"{scratch}/t")
+    back = sinks.read_csv_table(spark, f"{scratch}/t", S.YOUTUBE_RAW)
+    assert {r.video_id: r.view_count for r in back.collect()} == {"a": 5, "b": 1000, "c": None}
+
+
+# Bodies made up for the test, and whether the whole text is one JSON object.
+BODIES = {
+    '{"a":1}': True, ' {"a":{"b":["}"]}}\n': True, '{"a":1,"a":2}': True, "{}": True,
+    '{"a":1} x}': False, '{"a":1}}': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False,
+    "{'a':1}": False, '{"a":1}] [{}': False, "[1]": False, "null": False, "": False, '{"a":': False,
+}
+
+
+def test_only_whole_json_objects_are_valid(spark, scratch):
+    rows = [(k, "search", f"q{k}", dt.datetime(2025, 1, 1), 200, b) for k, b in enumerate(BODIES)]
+    landed = spark.createDataFrame(rows, "landing_id long, endpoint string, request_key string, fetched_at timestamp, http_status int, body string")
+    want = {k: "current" if good else "malformed" for k, good in enumerate(BODIES.values())}
+    assert {r.landing_id: r.verdict for r in LD.landing_verdicts(landed).collect()} == want
+    landed.write.parquet(f"{scratch}/in")
+    streamed = landing_stream.run_landing_stream(spark, f"{scratch}/in", f"{scratch}/work")
+    assert {r.landing_id: r.verdict for r in streamed.collect()} == want
+    assert {r.landing_id: r.verdict for r in jobs.run_landing_validation(spark, landed, f"{scratch}/out").collect()} == want
+    failed = spark.read.parquet(f"{scratch}/out/landing_quarantine")
+    assert {r.landing_id for r in failed.collect()} == {k for k, v in want.items() if v == "malformed"}
+
+
+def test_current_roster_takes_one_entry_whole(spark):
+    day = dt.datetime
+    rows = [(1, "a", "Mid", day(2025, 1, 1)), (2, "a", None, day(2025, 2, 1)), (3, "a", "x", day(2025, 2, 1)), (4, "A", "y", day(2025, 1, 1)), (5, "a", "old", day(2024, 1, 1))]
+    roster = spark.createDataFrame(rows, "roster_id long, creator_handle string, tier string, added_at timestamp")
+    assert sorted(r.roster_id for r in ingest.current_roster(roster).collect()) == [3, 4]

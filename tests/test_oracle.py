@@ -20,3 +20,10 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     want = duck_result(root, oracle.ORACLE_SQL[name])
     bad = mismatches(got, want)
     assert not bad, f"{name}: {bad}"
+
+
+def test_comparison_sees_small_differences():
+    rows = [(0.1,), (0.12345,)]
+    assert not mismatches((["x"], rows), (["x"], [(0.1,), (0.12346,)]))
+    assert mismatches((["x"], rows), (["x"], [(0.2,), (0.12345,)]))
+    assert mismatches((["x"], [(1,), (2,)]), (["x"], [(2,), (1,)]), ordered=True)
