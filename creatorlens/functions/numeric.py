@@ -22,19 +22,38 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact(c) -> Column:
-    """The decimal value a double prints as (``0.07035`` stays ``0.07035``)."""
-    return col(c).cast(EXACT)
+def _sum_text(name: str) -> str:
+    """SQL for the exact sum of a column.
+
+    Values with up to nine decimals, as nearly all are, are added as whole
+    billionths, in two parts that no number of rows can overflow.  Only the
+    others are added as wide decimals, which takes several times as long.
+    """
+    x = "CAST(`{}` AS DOUBLE)".format(name.replace("`", "``"))
+    units = f"RINT({x} * 1e9D)"
+    whole = f"(ABS({units}) < 1e15D AND {units} / 1e9D = {x})"
+    high = f"SUM(CASE WHEN {whole} THEN SHIFTRIGHT(CAST({units} AS BIGINT), 20) END)"
+    low = f"SUM(CASE WHEN {whole} THEN CAST({units} AS BIGINT) & 1048575 END)"
+    rest = f"SUM(CASE WHEN NOT {whole} THEN CAST({x} AS {EXACT}) END)"
+    billionths = (
+        f"(CAST(COALESCE({high}, 0) AS DECIMAL(19,0)) * CAST(1048576 AS DECIMAL(7,0))"
+        f" + CAST(COALESCE({low}, 0) AS DECIMAL(18,0)))"
+    )
+    total = (
+        f"CAST({billionths} * CAST(0.000000001 AS DECIMAL(9,9)) AS DECIMAL(37,18))"
+        f" + CAST(COALESCE({rest}, 0) AS DECIMAL(37,18))"
+    )
+    return f"CASE WHEN COUNT({x}) > 0 THEN CAST({total} AS {EXACT}) END"
 
 
-def exact_sum(c) -> Column:
-    """Sum as an exact decimal; null when every value is null."""
-    return F.sum(exact(c))
+def exact_sum(name: str) -> Column:
+    """Sum of a column as an exact decimal; null when every value is null."""
+    return F.expr(_sum_text(name))
 
 
-def exact_mean(c) -> Column:
+def exact_mean(name: str) -> Column:
     """Mean of the non-null values as an exact decimal; null without values."""
-    return F.avg(exact(c))
+    return F.expr(f"({_sum_text(name)}) / COUNT(`{name}`)")
 
 
 # Whole counts as narrow decimals, so a ratio of two keeps 14 fraction digits

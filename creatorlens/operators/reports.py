@@ -17,7 +17,6 @@ from ..functions.numeric import (
     EXACT,
     RATE,
     round_even_to,
-    exact,
     exact_mean,
     exact_sum,
     pct_of_rows,

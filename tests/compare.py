@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 TABLES = ("creator_roster", "api_landing", "youtube_raw", "youtube_raw_legacy", "tiktok_raw")
 
@@ -35,10 +36,8 @@ def _norm(v):
 
 
 def _decimals(x: float) -> int:
-    s = repr(float(x))
-    if "e" in s or "E" in s:
-        return 12
-    return len(s.split(".")[1]) if "." in s else 0
+    exponent = Decimal(repr(float(x))).normalize().as_tuple().exponent
+    return max(0, -exponent) if isinstance(exponent, int) else 0
 
 
 def close(a, b, places: int) -> bool:

@@ -5,8 +5,8 @@ import pytest
 from creatorlens.plans import queries
 
 PLAN_QUERIES = [
-    "build_analytics", "creator_scorecard", "creator_benchmarks_standalone", "platform_trend",
-    "platform_trend_approx", "engagement_alerts", "youtube_pull", "video_stats",
+    "analytics", "creator_scorecard", "creator_benchmarks_standalone", "platform_trend",
+    "platform_trend_approx", "engagement_alerts", "youtube_pull_dropouts", "video_stats",
     "landing_validation", "analytics_upsert", "top_formats", "platform_totals",
 ]
 
