@@ -24,8 +24,9 @@ from creatorlens.llm.storage import stored
 
 WINDOW_BYTES = 200
 LEADING_BYTES = 40
-#: Tables of up to so many rows are sent to all tasks; larger ones are shuffled.
-BROADCAST_ROWS = 1 << 18
+#: Tables with up to so many places or spans are sent to all tasks; larger ones are
+#: joined by a shuffle.
+BROADCAST_ITEMS = 1 << 20
 _SORTED_TOGETHER = 1 << 15
 _PLACE_BITS = np.uint64((1 << 22) - 1)
 
@@ -166,8 +167,10 @@ def _compare(window: int):
     return compare
 
 
-def _joined(docs: DataFrame, more: DataFrame, how: str) -> DataFrame:
-    return docs.join(F.broadcast(more) if more.count() <= BROADCAST_ROWS else more, "row", how)
+def _joined(docs: DataFrame, more: DataFrame, items: str, how: str) -> DataFrame:
+    """The documents with what ``more`` lists for them in its column ``items``."""
+    held = more.agg(F.sum(F.size(items) + 1)).first()[0] or 0
+    return docs.join(F.broadcast(more) if held <= BROADCAST_ITEMS else more, "row", how)
 
 
 def _merge(spans: Column) -> Column:
@@ -232,7 +235,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     wanted = stored(
         same.join(several, "leading", "left_semi").select("one.row", "one.place").groupBy("row").agg(F.collect_list("place").alias("places"))
     )
-    around = _joined(rows.select("row", "text"), wanted, "inner").select("row", F.explode(_surroundings(F.col("text"), F.col("places"), window)).alias("s"))
+    around = _joined(rows.select("row", "text"), wanted, "places", "inner").select("row", F.explode(_surroundings(F.col("text"), F.col("places"), window)).alias("s"))
     ordered = (
         around.select("row", "s.*", F.xxhash64(F.substring("s.suffix", 1, LEADING_BYTES)).alias("leading"))
         .repartitionByRange("leading")
@@ -242,7 +245,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     spans = whole.union(partly).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     removed = stored(spans.select("row", _merge(F.col("spans")).alias("removed")))
-    found = _joined(rows, removed, "left")
+    found = _joined(rows, removed, "removed", "left")
     size = F.octet_length("text").cast("long")
     clipped = F.transform("removed", lambda s: F.struct(s.begin.alias("begin"), F.least(s.end, size).alias("end")))
     found = found.select("key", size.alias("n_bytes"), "text", F.coalesce(clipped, F.array().cast("array<struct<begin: bigint, end: bigint>>")).alias("removed"))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from creatorlens.llm import suffix_dedup
 from creatorlens.llm.suffix_dedup import remove_repeats
 
@@ -24,7 +26,9 @@ def check(documents, texts):
     assert {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in found} == expected(texts)
 
 
-def test_removed_bytes_match_brute_force(documents):
+@pytest.mark.parametrize("broadcast", [0, suffix_dedup.BROADCAST_ITEMS])
+def test_removed_bytes_match_brute_force(documents, monkeypatch, broadcast):
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_ITEMS", broadcast)
     random.seed(4)
     base = ["".join(random.choices("abé \0z", k=n)) for n in (150, 200, 230, 700)] + ["a" * 900, "ab" * 300]
     texts = [None, "", "short"]
@@ -34,7 +38,7 @@ def test_removed_bytes_match_brute_force(documents):
     check(documents, texts)
 
 
-def test_long_texts_are_read_in_overlapping_parts(documents, monkeypatch):
+def test_long_texts_are_read_in_overlapping_parts(documents):
     random.seed(6)
     passage = "".join(random.choices("abcdef ", k=450))
     long = "".join(random.choices("abcdef ", k=suffix_dedup.BLOCK_BYTES - 300)) + passage + "".join(random.choices("abcdef ", k=900))
