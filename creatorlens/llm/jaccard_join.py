@@ -2,8 +2,8 @@
 
 Similar documents form groups, and a token-group matrix says in which groups
 each shingle occurs.  A document can only be similar to one outside its group
-if enough of its shingles occur in other groups; only then are the groups that
-share its rarest shingles opened and compared member by member.
+if enough of its shingles occur in other groups; only then are groups opened
+that share shingles with its own, and compared member by member.
 
 The work before that is proportional to the text.  Documents with the same set
 of shingles are one set.  Of each set a fixed share of shingles is looked up
@@ -13,6 +13,8 @@ documents that merely quote the same passages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,8 +27,8 @@ from creatorlens.llm.storage import stored
 
 #: Sets that are sent to all tasks by id; more of them are joined by a shuffle.
 BROADCAST_SETS = 1 << 20
-#: Rounds in which each set is compared with its likeliest partner in another group.
-ROUNDS = 2
+#: Shingles in a group of sets that is opened at once, and words compared in one step.
+GROUP_SHINGLES, COMPARED_WORDS = 1 << 19, 1 << 21
 
 
 def _common_least(size, percent: int):
@@ -64,18 +66,14 @@ def _shingle_sets(text: Column, width: int, percent: int, whole: bool) -> Column
 
 
 def _partners(tokens: DataFrame, least_common: Column) -> DataFrame:
-    """Of sets with enough shingles in other groups, the set that shares most of them.
+    """Of sets with enough shingles in other groups, the group that shares most of them.
 
-    ``tokens`` has set_id, n, group and token.  Each token names one set of its
-    lowest and one of its highest group, so a token in any number of sets
-    brings one row for each.
+    ``tokens`` has set_id, n, group and token.  Each token names its lowest and
+    highest group, so one in any number of sets brings one row for each of them.
+    A group's name is the id of a set in it, the partner to compare with.
     """
-    ends = (
-        tokens.groupBy("token")
-        .agg(F.min(F.struct("group", "set_id")).alias("low"), F.max(F.struct("group", "set_id")).alias("high"))
-        .filter("low.group <> high.group")
-    )
-    other = F.when(F.col("low.group") != F.col("group"), F.col("low.set_id")).otherwise(F.col("high.set_id"))
+    ends = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    other = F.when(F.col("low") != F.col("group"), F.col("low")).otherwise(F.col("high"))
     return (
         tokens.join(ends, "token")
         .select("set_id", "n", other.alias("other"))
@@ -84,11 +82,13 @@ def _partners(tokens: DataFrame, least_common: Column) -> DataFrame:
         .groupBy("set_id", "n")
         .agg(F.sum("common").alias("shared"), F.max_by("other", F.struct("common", "other")).alias("other"))
         .filter(F.col("shared") >= least_common)
+        .select("set_id", "other")
     )
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+    """The pairs of sets (two columns) that are similar, as a and b."""
+    pairs = pairs.toDF("a", "b")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -96,10 +96,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(similar).select("a", "b")
 
 
-def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each set the component it is in."""
+def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The component that each set is in."""
     found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-    return sets.drop("group").join(found, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    return stored(sets.select("set_id").join(found, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")))
+
+
+def _matrix(sets: DataFrame, groups: DataFrame, shingles: Column) -> DataFrame:
+    """The shingles of each set with the group they are in."""
+    named = sets.join(groups, "set_id")
+    return named.select("set_id", F.col("n_shingles").alias("n"), "group", F.explode(shingles).alias("token"))
 
 
 def similar_documents(
@@ -120,24 +126,27 @@ def similar_documents(
     # Sets that share enough of their leading shingles with others.  Copies count
     # repeatedly here, which can only let more sets pass.
     tokens = leading.select("set_id", F.col("n_shingles").alias("n"), F.col("set_id").alias("group"), F.explode("shingles").alias("token"))
-    likely = stored(_partners(tokens, 1 + F.floor(least(F.col("n")) / 10)).select("set_id", "other"))
+    least_leading = 1 + F.floor(least(F.col("n")) / 10)
+    likely = stored(_partners(tokens, least_leading))
     ids = likely.select("set_id")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_SETS else ids
     whole = rows.select(_shingle_sets(F.col("text"), width, percent, whole=True).alias("of")).select("of.*")
     sets = stored(whole.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
-    links = stored(_linked(likely.select(F.col("set_id").alias("a"), F.col("other").alias("b")), sets, percent))
-    groups = _grouped(sets.select("set_id", F.col("n_shingles").alias("n")), links)
-    for _ in range(ROUNDS):
-        matrix = groups.join(sets.select("set_id", F.explode("shingles").alias("token")), "set_id")
-        open_sets = stored(_partners(matrix, least(F.col("n"))))
-        more = _linked(open_sets.select(F.col("set_id").alias("a"), F.col("other").alias("b")), sets, percent)
-        links = stored(links.union(more))
-        groups = stored(_grouped(groups, links))
-        # Groups only grow, so no other set can have a partner outside its own.
-        sets = sets.join(open_sets.select("set_id"), "set_id", "left_semi")
-
-    links = links.union(_linked(_open_groups(groups, sets, percent), sets, percent))
+    links = stored(_linked(likely, sets, percent))
+    groups = _groups(sets, links)
+    n = F.col("n_shingles")
+    first = F.slice("shingles", 1, (n - least(n) + 1 + F.floor(n / 10)).cast("int"))
+    open_sets = sets
+    for shingles, enough in ((first, least_leading), (F.col("shingles"), least(F.col("n")))):
+        # A set without enough shingles in other groups has no partner there, now
+        # or later, for groups only grow.
+        likely = stored(_partners(_matrix(open_sets, groups, shingles), enough))
+        open_sets = open_sets.join(likely.select("set_id"), "set_id", "left_semi")
+        links = stored(links.union(_linked(likely, sets, percent)))
+        groups = _groups(sets, links)
+
+    links = links.union(_across_groups(open_sets, groups, likely, percent))
     named = connected_components(links).select(F.col("node").alias("set_id"), "component")
     members = leading.select("key", "n_shingles", "set_id").join(named, "set_id", "left")
     members = stored(members.select("key", "n_shingles", F.coalesce("component", "set_id").alias("component")))
@@ -147,24 +156,83 @@ def similar_documents(
     )
 
 
-def _open_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that may be similar.
-
-    Shingles are ordered by the number of groups they occur in.  Similar sets
-    share one of their first shingles in that order, as many as a set can have
-    without a partner and one more.  The set in the smaller group is the query.
+def _members(cell: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """Ids, components, sizes and shingles of a group's sets."""
+    rows = cell.values
+    shingles = rows.field("shingles")
+    sizes = shingles.value_lengths().to_numpy()
+    return rows.field("set_id").to_numpy(), rows.field("group").to_numpy(), sizes, shingles.flatten().to_numpy()
+
+
+def _qualifying(members: tuple[np.ndarray, ...], union: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The sets of which a union of shingles holds enough, with these as bits."""
+    ids, groups, sizes, shingles = members
+    row = np.repeat(np.arange(len(ids)), sizes)
+    at = np.minimum(np.searchsorted(union, shingles), max(len(union) - 1, 0))
+    held = union[at] == shingles if len(union) else np.zeros(len(shingles), bool)
+    enough = np.flatnonzero(np.bincount(row[held], minlength=len(ids)) * 100 >= sizes * percent)
+    place = np.full(len(ids), -1)
+    place[enough] = np.arange(len(enough))
+    bits = np.zeros((len(enough), -(-max(len(union), 1) // 64) * 64), bool)
+    mine = held & (place[row] >= 0)
+    bits[place[row[mine]], at[mine]] = True
+    return ids[enough], groups[enough], sizes[enough].astype(np.int64), np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _links_between(one: tuple[np.ndarray, ...], two: tuple[np.ndarray, ...] | None, percent: int) -> list[tuple[int, int]]:
+    """Similar sets of two groups, or within one, as few as connect their components."""
+    in_both = [one[3]] if two is None else [np.unique(one[3]), np.unique(two[3])]
+    found, count = np.unique(np.concatenate(in_both), return_counts=True)
+    union = found[count > 1]
+    ids, groups, sizes, bits = _qualifying(one, union, percent)
+    its_ids, its_groups, its_sizes, its_bits = _qualifying(two, union, percent) if two else (ids, groups, sizes, bits)
+    links, leads = [], {}
+
+    def lead(group: int) -> int:
+        while leads.setdefault(group, group) != group:
+            leads[group] = group = leads[leads[group]]
+        return group
+
+    step = max(1, COMPARED_WORDS // max(its_bits.size, 1))
+    for k in range(0, len(ids) if len(its_ids) else 0, step):
+        here, there = slice(k, k + step), slice(0 if two else k, None)
+        both = np.bitwise_count(bits[here, None] & its_bits[None, there]).sum(axis=2, dtype=np.int64)
+        similar = both * 100 >= (sizes[here, None] + its_sizes[None, there] - both) * percent
+        a, b = np.nonzero(similar & (groups[here, None] != its_groups[None, there]))
+        a, b = a + k, b + there.start
+        for g, h, i, j in zip(groups[a].tolist(), its_groups[b].tolist(), ids[a].tolist(), its_ids[b].tolist(), strict=True):
+            if lead(g) != lead(h):
+                leads[lead(g)] = lead(h)
+                links.append((i, j))
+    return links
+
+
+def _across_groups(sets: DataFrame, groups: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of different components.
+
+    Sets with the same likely partner are put in groups of a bounded number of
+    shingles.  Two groups are opened if any shingle is in both, and of their
+    sets only those are compared that the other group's union mostly covers.
     """
-    sized = groups.join(groups.groupBy("group").agg(F.count("*").alias("members")), "group")
-    matrix = sized.join(sets.select("set_id", F.explode("shingles").alias("token")), "set_id")
-    spread = matrix.groupBy("token").agg(F.count_distinct("group").alias("groups"))
-    ordered = matrix.join(spread, "token").groupBy("set_id", "n", "group", "members").agg(
-        F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("tokens")
+    named = sets.join(groups, "set_id").join(likely, "set_id").select("set_id", "group", "shingles", "n_shingles", "other")
+    total = named.agg(F.sum("n_shingles")).first()[0] or 0
+    named = named.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(1 + total // GROUP_SHINGLES)))
+    sizes = named.groupBy("part").agg((1 + F.floor(F.sum("n_shingles") / GROUP_SHINGLES)).alias("splits"))
+    placed = named.join(sizes, "part").select(
+        F.xxhash64("part", F.pmod(F.xxhash64("set_id"), F.col("splits"))).alias("place"), "set_id", "group", "shingles"
     )
-    first = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    rare = stored(ordered.select("set_id", "n", "group", "members", F.explode(first).alias("t")).filter("t.groups > 1").withColumn("token", F.col("t.token")).drop("t"))
-    inside = rare.select("token", F.col("group").alias("its_group"), F.col("members").alias("its_members")).distinct()
-    wanted = rare.join(inside, "token").filter("struct(members, `group`) < struct(its_members, its_group)")
-    pairs = wanted.select("set_id", "n", "its_group").distinct()
-    members = rare.select("group", F.col("set_id").alias("b"), F.col("n").alias("m")).distinct()
-    near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    return pairs.join(members, F.col("its_group") == F.col("group")).filter(near).select(F.col("set_id").alias("a"), "b")
+    placed = stored(placed)
+    matrix = placed.select("place", F.explode("shingles").alias("token")).groupBy("token")
+    together = matrix.agg(F.array_sort(F.collect_set("place")).alias("places")).select("places").distinct()
+    pairs = together.select("places", F.explode("places").alias("one")).select("one", F.explode("places").alias("two"))
+    pairs = pairs.filter("one <= two").distinct()
+    opened = placed.groupBy("place").agg(F.collect_list(F.struct("set_id", "group", "shingles")).alias("members"))
+    left, right = (opened.select(F.col("place").alias(k), F.col("members").alias(f"in_{k}")) for k in ("one", "two"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, two, same in zip(*batch.columns, strict=True):
+                links = _links_between(_members(one), None if same.as_py() else _members(two), percent)
+                yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+    return pairs.join(left, "one").join(right, "two").select("in_one", "in_two", F.expr("one = two")).mapInArrow(compare, "a long, b long")
