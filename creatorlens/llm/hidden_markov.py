@@ -97,9 +97,18 @@ class _Vocabulary:
 
 
 def _vocabulary(counts: DataFrame) -> _Vocabulary:
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    # Counts in steps of a sixteenth power of two: from which on do they fit?
+    grade = F.ceil(F.log2("n") * 16)
+    least, held = 1 << 30, 0
+    for row in counts.groupBy(grade.alias("grade")).agg(F.count("*").alias("words")).orderBy(F.desc("grade")).collect():
+        held += row["words"]
+        if held > HEAD_WORDS:
+            break
+        least = row["grade"]
+    head = counts.filter(grade >= least).toArrow()
     word, n = head.column("word").to_numpy().view(np.uint64), head.column("n").to_numpy()
-    ending = head.column("ending").to_numpy()
+    order = np.lexsort((word, -n))
+    word, n, ending = word[order], n[order], head.column("ending").to_numpy()[order]
     own = np.zeros(len(word), np.int64)
     mark = word == END_MARK
     frequent = np.flatnonzero(~mark)[:OWN_CLASSES]
@@ -280,7 +289,8 @@ def score_texts(
         .select("key", "held_out", "row", "of.*")
     )
     training = encoded.filter("not held_out")
-    seeds = training.orderBy(F.xxhash64("row"), "row").limit(SEED_DOCUMENTS).select(F.substring("classes", 1, 20_000).alias("c"))
+    chosen = [r["row"] for r in training.select("row").orderBy(F.xxhash64("row"), "row").limit(SEED_DOCUMENTS).collect()]
+    seeds = training.filter(F.col("row").isin(chosen)).orderBy("row").select(F.substring("classes", 1, 20_000).alias("c"))
     model = _start_model([bytes(r["c"]) for r in seeds.collect()], vocabulary.classes, states)
     for _ in range(passes):
         model = _next_model(training, model)
