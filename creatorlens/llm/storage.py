@@ -11,9 +11,12 @@ def stored(frame: DataFrame) -> DataFrame:
     """``frame`` computed once and kept in the session's shared checkpoint folder.
 
     Later readers start from the stored rows: neither a lost executor nor a
-    second use computes them again.
+    second use computes them again.  Spark deletes the shuffle files of earlier
+    steps when the driver collects what refers to them.  A driver with little to
+    do seldom does, so each step begins with that.
     """
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(ensure_checkpoint_dir(frame.sparkSession))
+    context._jvm.System.gc()
     return frame.checkpoint()
