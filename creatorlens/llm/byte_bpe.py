@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -31,9 +32,9 @@ SPLIT_PATTERN = (
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 11
 #: Distinct pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 SPACE, LETTER, NUMBER, OTHER = range(4)
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -41,9 +42,10 @@ def _classes() -> np.ndarray:
     """Of each code point: white space, letter, number or other."""
     import regex
 
-    chars = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    codes = np.arange(0x110000, dtype=np.uint32)
+    chars = codes[(codes < 0xD800) | (codes >= 0xE000)].tobytes().decode("utf-32-le")
     table = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\p{White_Space}")):
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         found = "".join(regex.findall(pattern, chars))
         table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
@@ -102,24 +104,24 @@ class _Encoder:
         self.size = np.fromiter(map(len, pieces), np.int64, size)
         self.start = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
 
-    def encode(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many each pre-token has."""
-        runs = RunHashes(mix(codes.astype(np.uint64) + np.uint64(1)))
-        hashes = runs.of(starts, np.append(starts[1:], len(codes)))
-        distinct, where, index = np.unique(hashes, return_index=True, return_inverse=True)
+    def encode(self, text: str, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a text, given as characters and code points, and how many each pre-token has."""
+        ends = np.append(starts[1:], len(codes))
+        hashes = RunHashes(mix(codes.astype(np.uint64) + np.uint64(1))).of(starts, ends)
+        distinct, first, index = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.known = {}
         known, ids = self.known, []
-        for h, k in zip(distinct.tolist(), where.tolist(), strict=True):
+        for h, a, b in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True):
             found = known.get(h)
             if found is None:
-                text = codes[starts[k] : starts[k + 1] if k + 1 < len(starts) else None].tobytes().decode("utf-32-le")
-                found = known[h] = np.array(self.bpe.encode_ordinary(text), np.int32)
+                found = known[h] = array("i", self.bpe.encode_ordinary(text[a:b])).tobytes()
             ids.append(found)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return _gather(np.concatenate(ids), (np.cumsum(sizes) - sizes)[index], sizes[index]), sizes[index]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        values = np.frombuffer(b"".join(ids), np.int32)
+        return _gather(values, (np.cumsum(sizes) - sizes)[index], sizes[index]), sizes[index]
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -152,10 +154,11 @@ def encode_pieces(text: Column, path: str | None = None) -> Column:
 
         def flush() -> None:
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            codes, ends = _code_points("".join(texts)), np.cumsum(sizes)
+            joined, ends = "".join(texts), np.cumsum(sizes)
+            codes = _code_points(joined)
             if len(codes):
                 starts = pre_tokens(codes, (ends - sizes)[sizes > 0])
-                ids, per = encoder.encode(codes, starts)
+                ids, per = encoder.encode(joined, codes, starts)
                 values.append(ids)
                 sums = np.append(0, np.cumsum(per))
                 counts.append(np.diff(sums[np.searchsorted(starts, np.append(0, ends))]))
