@@ -1,17 +1,17 @@
 """Secrets in text, with a random forest that sorts out false positives.
 
-Every long run of letters, digits and key characters with a digit in it is a
-candidate.  The forest sees its length, its changes between character classes,
-how much of it a dictionary covers, the path of its text and the words around
-it, and learns from labelled findings.  All steps are column expressions and
+Candidates are the values that follow a credential word and a sign such as = or
+:, passwords before the host of a URL, and anywhere else long runs of letters,
+digits and key characters that hold a digit or change to upper case.  The forest
+sees a candidate's length, its changes between character classes, how much of it
+a dictionary covers, the path of its text and the words around it, and learns
+from labelled findings.  All steps are column expressions and
 Spark's own forest; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,17 +19,33 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Words that credentials, and words that harmless identifiers are introduced by.
+CREDENTIAL_WORDS = "token|secret|passw|passphrase|pass\\b|pwd|api.?key|access.?key|auth|credential|private|bearer"
+IDENTIFIER_WORDS = "sha1|sha256|md5|hash|commit|checksum|digest|uuid|revision|etag|card|order|invoice"
+
 _KEY = "A-Za-z0-9_+/=-"
-CANDIDATE = f"(?<![{_KEY}])(?=[A-Za-z_+/=-]*[0-9])[{_KEY}]{{16,}}+"
+_NAME = f"(?i:{CREDENTIAL_WORDS})[\\w.-]{{0,32}}"
+# What stands before a value.  The first, cheap test spares most places the second.
+_ASSIGNED = f"(?<=[=:>]\\s{{0,20}}[\"'`]?)(?<={_NAME}[\"'`\\])]{{0,2}}\\s{{0,20}}[=:>]{{1,3}}\\s{{0,20}}([\"'`])?)"
+# An unquoted value ends at a space, a closing quote or tag, or the next name and value.
+_VALUE_END = "[&;,][\"'`]?[\\w.-]{1,64}[\"'`]?[=:]|[,;](?:\\s|\\z)|[\"'`](?:[\\s,;:)\\]}>&]|\\z)|</"
+_UNQUOTED = f"(?![\\s=:>\"'`])(?:(?!{_VALUE_END})\\S){{4,}}+"
+_QUOTED = "(?:\\\\.|(?!\\1)[^\\\\\\r\\n]){4,256}+(?=\\1)"
+_IN_URL = "(?<=:)[^\\s/?#\"<>]{1,1024}(?=@[\\w\\[])"
+# A run stops where a credential's name and value begin, which is a candidate of its own.
+_RUN = (
+    f"(?<![{_KEY}])(?=[{_KEY}]*?(?:[0-9]|[a-z][A-Z]))"
+    f"(?:(?!{_NAME}=[^\\s=&,;:)\\]}}>\"'`|<]\\S{{3}})[{_KEY}]){{16,}}+"
+)
+CANDIDATE = (
+    f"(?<=[=:>\\s\"'`])(?:{_ASSIGNED}(?:{_QUOTED}|{_UNQUOTED})|(?<=(?i:bearer)\\s){_UNQUOTED})|{_IN_URL}|{_RUN}"
+)
 BEFORE_CHARS, AFTER_CHARS = 40, 12
 #: Most labelled findings that a forest is fitted on, taken by hash.
 MAX_LABELLED = 20_000
 DICTIONARY_WORDS = 200
 
-CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "sign": "[_+/=-]"}
-# Words that credentials, and words that harmless identifiers are introduced by.
-CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|auth|credential|private|bearer"
-IDENTIFIER_WORDS = "sha1|sha256|md5|hash|commit|checksum|digest|uuid|revision|etag|card|order|invoice"
+CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "sign": "[^A-Za-z0-9]"}
 HARMLESS_PATHS = "test|example|sample|fixture|mock|demo|lock|vendor|docs?/"
 
 
@@ -92,6 +108,7 @@ def _features(findings: DataFrame, path: str | None, dictionary: list[str]) -> d
         "identifier_word": before.rlike(IDENTIFIER_WORDS),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$"),
         "quoted": before.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
+        "in_url": before.rlike("//[^\\s/]*:$") & F.col("after").startswith("@"),
     }
     return features | {k: v.cast("double") for k, v in flags.items()}
 
@@ -136,6 +153,7 @@ def score_findings(findings: DataFrame, model: SecretFilter, path: str | None =
 
 
 def redacted(candidate: Column) -> Column:
-    """The first four characters and a star for each further one."""
-    hidden = [F.substring(candidate, 1, 4), F.repeat(F.lit("*"), F.length(candidate) - 4)]
-    return reduce(lambda a, b: F.concat(a, b), hidden)
+    """The first quarter, at most four characters, and a star for each further one."""
+    size = F.length(candidate)
+    shown = F.least(F.lit(4), F.floor(size / 4).cast("int"))
+    return F.concat(F.left(candidate, shown), F.repeat(F.lit("*"), size - shown))
