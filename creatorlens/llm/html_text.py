@@ -32,7 +32,10 @@ BLOCKS = SPACED | set(
     "address article aside body caption center dd details dialog div dt figcaption footer form header "
     "hgroup html legend li main menu nav option search section summary".split()
 )
-UNSHOWN = set("head script style title template noscript iframe object audio video canvas svg math datalist noembed noframes".split())
+UNSHOWN = set("head script style title template noscript iframe object audio video canvas datalist noembed noframes".split())
+# Parts of diagrams and formulas that aren't shown, and those on lines of their own.
+UNSHOWN_DRAWN = set("annotation annotation-xml defs desc metadata".split())
+DRAWN_BLOCKS = set("foreignobject mtr text".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style title textarea xmp iframe noembed noframes".split())
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title head html".split())
@@ -120,6 +123,10 @@ class _Page:
         self.open.append(_Element(tag, shown))
         self.depth[tag] += 1
 
+    def drawn(self) -> bool:
+        """Whether a diagram or formula is open, where any tag may close itself."""
+        return bool(self.depth["svg"] or self.depth["math"])
+
     def close(self) -> None:
         """Render the innermost element into the one around it."""
         element = self.open.pop()
@@ -146,6 +153,8 @@ class _Page:
             inner = tag in ("ul", "ol") and self.depth["li"]
             gap = 2 if tag in SPACED and not inner else 1
             parent.parts += [gap, parts, gap]
+        elif tag in DRAWN_BLOCKS and self.drawn():
+            parent.parts += [1, parts, 1]
         elif parts:
             parent.parts.append(parts)
 
@@ -173,11 +182,11 @@ class _Page:
             inner.parts.append(_Laid("\n"))
         if tag == "hr":
             inner.parts.append(2)
-        if tag in VOID:
+        if tag in VOID or attributes.endswith("/") and (self.drawn() or tag in ("svg", "math")):
             return
         if tag in ("td", "th") and inner.tag in ("table", "tbody", "thead", "tfoot"):
             self.push("tr", inner.shown)
-        shown = inner.shown and tag not in UNSHOWN
+        shown = inner.shown and tag not in UNSHOWN and not (tag in UNSHOWN_DRAWN and self.drawn())
         low = attributes.lower() if shown else ""
         if "hidden" in low or "style" in low or tag == "dialog":
             found = {a[1].lower(): (a[2] or "").strip("\"'") for a in _ATTRIBUTE.finditer(attributes)}

@@ -39,6 +39,14 @@ def test_broken_markup_ends():
     assert visible_text("<a href='x>never closed") == "never closed"
 
 
+def test_formulas_and_labels_of_diagrams_are_shown():
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>"
+    assert visible_text(f"<p>so {formula} holds") == "so x=2 holds"
+    diagram = "<svg><title>no</title><desc>no</desc><defs/><path d='M0'/><text>Start</text><text>End</text><defs><text>no</text></defs></svg>"
+    assert visible_text(f"a{diagram}b") == "a\nStart\nEnd\nb"
+    assert visible_text("<desc>only hidden in diagrams</desc>") == "only hidden in diagrams"
+
+
 def test_null_empty_and_very_long_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>word " * 50_000)], "page_id long, html string")
     found = {r.page_id: r.text for r in pages.select("page_id", extract_text(pages["html"]).alias("text")).collect()}
