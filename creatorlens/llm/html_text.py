@@ -134,13 +134,15 @@ class _Page:
         parent, tag, parts = self.open[-1], element.tag, element.parts
         if not element.shown:
             return
-        if tag in ("td", "th") and self.depth["tr"]:
+        if tag in ("td", "th") and self.depth["tr"] and self.depth["table"]:
             row = next(e for e in reversed(self.open) if e.tag == "tr")
             row.rows.append([_layout(parts)])
         elif tag == "tr" and self.depth["table"]:
             table = next(e for e in reversed(self.open) if e.tag == "table")
             table.rows.append([cell for cells in element.rows for cell in cells])
             parent.parts.append(parts)
+        elif tag == "tr":
+            parent.parts += [parts, *(cell for cells in element.rows for cell in cells)]
         elif tag == "table":
             parent.parts += [2, parts, 1, _Laid(_table(element.rows)), 2]
         elif tag == "li":

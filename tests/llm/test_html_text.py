@@ -34,6 +34,9 @@ def test_broken_markup_ends():
     assert visible_text("<p>a<!-- never closed") == "a"
     assert visible_text("</p></td>a</b>") == "a"
     assert visible_text("<td>a<td>b") == "ab"
+    assert visible_text("<div><tr><td>hello </td><td>you</td></tr></div>") == "hello you"
+    assert visible_text("<table><tr><td>a</table></table><tr><td>b<tr><td>c") == "a\n\nbc"
+    assert visible_text("<tr><table><caption><td>a</table>") == "a"
     assert visible_text("<div>" * 50_000 + "deep") == "deep"
     assert visible_text("a <") == "a <"
     assert visible_text("<a href='x>never closed") == "never closed"
