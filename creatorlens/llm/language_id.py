@@ -154,3 +154,13 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(np.where(found, score, 0.0))], ["lang", "score"])
 
     return predict(text)
+
+
+def has_letters(text: Column) -> Column:
+    """Whether there is a letter; not so for null."""
+
+    @F.arrow_udf("boolean")
+    def find(column: pa.Array) -> pa.Array:
+        return pa.array((any(map(str.isalpha, x.as_py() or "")) for x in column), pa.bool_())
+
+    return find(text)
