@@ -8,6 +8,8 @@ is its surroundings: enough bytes on both sides for all windows that chose it.
 Where two surroundings are equal, all their windows are repeated.  The others
 with the same leading bytes are range-partitioned by sampled splitters, sorted,
 and compared with their neighbours, which tells exactly which windows repeat.
+Leading bytes with very many surroundings would fill one task; the windows
+around these are counted by their hashes, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ LEADING_BYTES = 40
 #: Tables with up to so many places or spans are sent to all tasks; larger ones are
 #: joined by a shuffle.
 BROADCAST_ITEMS = 1 << 20
+#: Leading bytes with more surroundings than this are compared by window hashes.
+CROWDED = 1 << 15
 _SORTED_TOGETHER = 1 << 15
 _PLACE_BITS = np.uint64((1 << 22) - 1)
 
@@ -111,6 +115,41 @@ def _surroundings(text: Column, places: Column, window: int) -> Column:
     return cut(text, places)
 
 
+def _window_hashes(before: Column, suffix: Column, window: int) -> Column:
+    """Of each window in the surroundings, where it begins there and its hash.
+
+    The hash covers the distance to the place, which equal windows share.
+    """
+
+    @F.arrow_udf("array<struct<at int, hash long>>")
+    def find(before: pa.Array, suffix: pa.Array) -> pa.Array:
+        left, right = before.to_pylist(), suffix.to_pylist()
+        ahead = np.fromiter(map(len, left), np.int64, len(left))
+        size = ahead + np.fromiter(map(len, right), np.int64, len(right))
+        count = np.maximum(size - window + 1, 0)
+        ends = np.append(0, np.cumsum(count))
+        row = np.repeat(np.arange(len(left)), count)
+        at = np.arange(ends[-1]) - ends[row]
+        hashed = np.zeros(0, np.uint64)
+        if len(at):
+            data = np.frombuffer(b"".join(a + b for a, b in zip(left, right, strict=True)), np.uint8)
+            begin = (np.cumsum(size) - size)[row] + at
+            hashed = RunHashes(byte_codes()[data]).of(begin, begin + window) ^ mix((ahead[row] - at).astype(np.uint64))
+        columns = [pa.array(at.astype(np.int32)), pa.array(hashed.view(np.int64))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["at", "hash"]))
+
+    return find(before, suffix)
+
+
+def _counted(around: DataFrame, window: int) -> DataFrame:
+    """The repeated span around each place, found by counting window hashes."""
+    each = around.select("row", "s.place", F.octet_length("s.before").alias("ahead"), F.explode(_window_hashes(F.col("s.before"), F.col("s.suffix"), window)).alias("w"))
+    each = each.select("row", "place", (F.col("place") - F.col("ahead") + F.col("w.at")).cast("long").alias("begin"), "w.hash")
+    repeated = each.groupBy("hash").count().filter("count > 1").select("hash")
+    spans = each.join(repeated, "hash", "left_semi").groupBy("row", "place")
+    return spans.agg(F.min("begin").alias("begin"), (F.max("begin") + window).alias("end")).drop("place")
+
+
 def _matrix(rows: list[bytes], width: int, from_right: bool) -> tuple[np.ndarray, np.ndarray]:
     size = np.fromiter(map(len, rows), np.int64, len(rows))
     padded = b"".join(r.rjust(width, b"\0") if from_right else r.ljust(width, b"\0") for r in rows)
@@ -231,17 +270,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     whole = again.select("row", F.greatest(F.col("place") - reach, F.lit(0)).cast("long").alias("begin"), (F.col("place") + window).cast("long").alias("end"))
 
     # Of leading bytes with several surroundings, one suffix for each of these.
-    several = same.groupBy("leading").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("leading")
+    several = same.groupBy("leading").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    crowded = F.col("kinds") > CROWDED
     wanted = stored(
-        same.join(several, "leading", "left_semi").select("one.row", "one.place").groupBy("row").agg(F.collect_list("place").alias("places"))
+        same.join(several, "leading")
+        .select("one.row", F.when(~crowded, F.col("one.place")).alias("few"), F.when(crowded, F.col("one.place")).alias("many"))
+        .groupBy("row")
+        .agg(F.collect_list("few").alias("few"), F.collect_list("many").alias("many"))
     )
-    around = _joined(rows.select("row", "text"), wanted, "places", "inner").select("row", F.explode(_surroundings(F.col("text"), F.col("places"), window)).alias("s"))
+
+    def around(places: str) -> DataFrame:
+        found = _joined(rows.select("row", "text"), wanted.filter(F.size(places) > 0).select("row", places), places, "inner")
+        return found.select("row", F.explode(_surroundings(F.col("text"), F.col(places), window)).alias("s"))
+
     ordered = (
-        around.select("row", "s.*", F.xxhash64(F.substring("s.suffix", 1, LEADING_BYTES)).alias("leading"))
+        around("few")
+        .select("row", "s.*", F.xxhash64(F.substring("s.suffix", 1, LEADING_BYTES)).alias("leading"))
         .repartitionByRange("leading")
         .sortWithinPartitions("leading", "suffix")
     )
     partly = ordered.mapInArrow(_compare(window), "row long, begin long, end long")
+    if not wanted.filter(F.size("many") > 0).isEmpty():
+        partly = partly.union(_counted(around("many"), window))
 
     spans = whole.union(partly).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     removed = stored(spans.select("row", _merge(F.col("spans")).alias("removed")))

@@ -26,8 +26,10 @@ def check(documents, texts):
     assert {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in found} == expected(texts)
 
 
+@pytest.mark.parametrize("crowded", [1, 5, suffix_dedup.CROWDED])
 @pytest.mark.parametrize("broadcast", [0, suffix_dedup.BROADCAST_ITEMS])
-def test_removed_bytes_match_brute_force(documents, monkeypatch, broadcast):
+def test_removed_bytes_match_brute_force(documents, monkeypatch, broadcast, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
     monkeypatch.setattr(suffix_dedup, "BROADCAST_ITEMS", broadcast)
     random.seed(4)
     base = ["".join(random.choices("abé \0z", k=n)) for n in (150, 200, 230, 700)] + ["a" * 900, "ab" * 300]
@@ -45,3 +47,14 @@ def test_long_texts_are_read_in_overlapping_parts(documents):
     found = {r.doc_id: r for r in remove_repeats(documents([long, "x" + passage + "y", "z"])).collect()}
     assert bytes(found[1].kept) == b"xy" and [tuple(s) for s in found[0].removed] == [(suffix_dedup.BLOCK_BYTES - 300, suffix_dedup.BLOCK_BYTES + 150)]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_no_task_compares_all_surroundings_of_a_common_line(documents, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 20)
+    compared = []
+    monkeypatch.setattr(suffix_dedup, "_counted", lambda around, window, count=suffix_dedup._counted: compared.append(around.count()) or count(around, window))
+    random.seed(8)
+    make = lambda n: "".join(random.choices("abcdef ", k=n))
+    line = make(210)
+    check(documents, [make(200) + line + make(200) for _ in range(40)])
+    assert compared and compared[0] >= 40
