@@ -14,14 +14,18 @@ _DURATION = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?"
 
 
 def duration_seconds(text) -> Column:
-    """Seconds of an ISO-8601 duration text; 0 when it does not start with PT."""
+    """Seconds of an ISO-8601 duration text; 0 when it does not start with PT.
+
+    A duration whose seconds don't fit a bigint is unreadable too and gives 0.
+    """
     t = col(text)
 
     def part(i: int) -> Column:
-        v = F.regexp_extract(t, _DURATION, i).try_cast("bigint")
-        return F.coalesce(v, F.lit(0).cast("bigint"))
+        digits = F.regexp_extract(t, _DURATION, i)
+        return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("decimal(30,0)"))
 
-    return (part(1) * 3600 + part(2) * 60 + part(3)).cast("bigint")
+    seconds = part(1) * 3600 + part(2) * 60 + part(3)
+    return F.when(t.isNotNull(), F.coalesce(seconds.try_cast("bigint"), F.lit(0).cast("bigint")))
 
 
 def content_format(title, duration_sec, rules: C.Rules | None = None) -> Column:

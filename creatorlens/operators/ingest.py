@@ -22,7 +22,7 @@ from ..sources import landing as LD
 LONG = "bigint"
 
 
-def _count(field: Column) -> Column:
+def count_of(field: Column) -> Column:
     """A string counter read as an integer; 0 when missing or unreadable."""
     return F.coalesce(field.try_cast(LONG), F.lit(0).cast(LONG))
 
@@ -48,9 +48,9 @@ def channel_stats(landing: DataFrame) -> DataFrame:
         F.coalesce(first.getField("snippet").getField("title"), F.lit("")).alias(
             "channel_name"
         ),
-        _count(stats.getField("subscriberCount")).alias("subscriber_count"),
-        _count(stats.getField("viewCount")).alias("total_view_count"),
-        _count(stats.getField("videoCount")).alias("video_count"),
+        count_of(stats.getField("subscriberCount")).alias("subscriber_count"),
+        count_of(stats.getField("viewCount")).alias("total_view_count"),
+        count_of(stats.getField("videoCount")).alias("video_count"),
     )
 
 
@@ -112,9 +112,9 @@ def video_stats(landing: DataFrame, tags_per_video: int = 10) -> DataFrame:
     return last.select(
         "channel_id",
         "video_id",
-        _count(st.getField("viewCount")).alias("view_count"),
-        _count(st.getField("likeCount")).alias("like_count"),
-        _count(st.getField("commentCount")).alias("comment_count"),
+        count_of(st.getField("viewCount")).alias("view_count"),
+        count_of(st.getField("likeCount")).alias("like_count"),
+        count_of(st.getField("commentCount")).alias("comment_count"),
         duration_seconds(
             F.coalesce(F.col("item.contentDetails.duration"), F.lit("PT0S"))
         ).alias("duration_sec"),

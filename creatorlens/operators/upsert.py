@@ -22,13 +22,11 @@ from .normalize import normalize_tiktok, normalize_youtube
 UPSERT_COLUMNS = S.ANALYTICS_COLUMNS + ["snapshot_name"]
 POST_KEY = ["platform", "video_id"]
 
-# The newest-state order: greater snapshot, then views, then likes, then the
-# remaining columns, so the same row wins however the rows are grouped.
-NEWEST_ORDER = ["snapshot_name", "view_count", "like_count"] + [
-    c
-    for c in S.ANALYTICS_COLUMNS
-    if c not in ("platform", "video_id", "view_count", "like_count")
-]
+# The newest-state order: greater snapshot, then views, likes, publication date,
+# engagement rate and creator, then the remaining columns, so the same row wins
+# however the rows are grouped.
+_FIRST = ["snapshot_name", "view_count", "like_count", "published_date", "engagement_rate", "creator_handle"]
+NEWEST_ORDER = _FIRST + [c for c in S.ANALYTICS_COLUMNS if c not in (*_FIRST, *POST_KEY)]
 
 
 def normalized_youtube_snapshots(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
@@ -41,18 +39,26 @@ def normalized_tiktok_snapshots(raw: DataFrame, rules: C.Rules = C.DEFAULT) -> D
     return normalize_tiktok(tiktok_measures(raw, rules), rules, keep=("snapshot_name",))
 
 
-def newest_per_post(rows: DataFrame) -> DataFrame:
+def newest_per_post(rows: DataFrame, columns: list | None = None) -> DataFrame:
     """One row per (platform, video_id) with non-null id: the newest state.
 
     ``rows`` has the analytics columns plus ``snapshot_name``.  A window with
     a row-number limit of one lets Spark keep only the best row per key in
-    each task before the shuffle.
+    each task before the shuffle.  With ``columns`` only those are returned
+    and read, besides the ones that decide which row is newest.
     """
-    order = [F.col(c).desc_nulls_last() for c in NEWEST_ORDER]
+    used = NEWEST_ORDER if columns is None else [c for c in NEWEST_ORDER if c in (*_FIRST, *columns)]
+    order = [F.col(c).desc_nulls_last() for c in used]
     w = Window.partitionBy("platform", "video_id").orderBy(*order)
     return (
         rows.where(F.col("video_id").isNotNull())
         .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") == 1)
-        .select(*UPSERT_COLUMNS)
+        .select(*(columns or UPSERT_COLUMNS))
     )
+
+
+def all_snapshots(youtube_raw: DataFrame, tiktok_raw: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
+    """Every row of every snapshot of both platforms, normalized, with its snapshot name."""
+    youtube = normalized_youtube_snapshots(youtube_raw, rules)
+    return youtube.unionByName(normalized_tiktok_snapshots(tiktok_raw, rules))

@@ -13,8 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config as C
+from .. import schemas as S
 from ..operators import readout, reports, scoring
 from ..operators.upsert import (
     POST_KEY,
@@ -24,7 +26,7 @@ from ..operators.upsert import (
     normalized_youtube_snapshots,
 )
 from ..sources import landing as LD
-from ..sources import keyed, sinks, snapshots
+from ..sources import keyed, sinks, snapshot_files, snapshots
 from . import pipeline
 
 
@@ -98,8 +100,6 @@ def run_youtube_pull(
 
 def youtube_table(spark: SparkSession, base: DataFrame | None, youtube_dir: str) -> DataFrame:
     """The raw YouTube table: a base table plus snapshots appended by pulls."""
-    from .. import schemas as S
-
     parts = []
     if base is not None:
         parts.append(base.select(*[f.name for f in S.YOUTUBE_RAW.fields]))
@@ -118,6 +118,22 @@ def youtube_table(spark: SparkSession, base: DataFrame | None, youtube_dir: str)
     return out
 
 
+# -- Snapshots as files -------------------------------------------------------------
+
+def run_analytics_from_files(
+    spark: SparkSession, raw_dir: str, out_path: str, rules: C.Rules = C.DEFAULT
+) -> DataFrame:
+    """Analytics over the newest named export of each platform in ``raw_dir``.
+
+    Fails before it writes anything when a platform has no export.
+    """
+    rows = []
+    for prefix, layout in (("youtube_raw_", S.YOUTUBE_RAW), ("tiktok_raw_", S.TIKTOK_RAW)):
+        columns = T.StructType([f for f in layout.fields if f.name != snapshots.SNAPSHOT])
+        rows.append(snapshot_files.read_newest_export(spark, raw_dir, prefix, columns))
+    return materialize(spark, pipeline.analytics_of(*rows, rules), out_path)
+
+
 # -- Modeling stage -------------------------------------------------------------
 
 def run_modeling(

@@ -582,9 +582,10 @@ FROM a LEFT JOIN f ON a.platform IS NOT DISTINCT FROM f.platform
 _UPSERT_ORDER_TAIL = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in (
-        "campaign", "brand", "creator_handle", "tier", "title", "published_date",
+        "published_date", "engagement_rate", "creator_handle",
+        "campaign", "brand", "tier", "title",
         "period_month", "content_format", "funnel_stage", "audience_size", "comment_count",
-        "share_count", "duration_sec", "total_engagements", "engagement_rate",
+        "share_count", "duration_sec", "total_engagements",
         "view_reach_ratio", "watch_through_rate", "watch_time_index", "modeled_spend_usd",
         "cost_per_engagement", "er_flag", "reach_flag",
     )

@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators import ingest, normalize, reports, scoring
+from ..operators import ingest, normalize, reports, scoring, upsert
 from ..sources import snapshots
 
 
@@ -33,16 +34,39 @@ def analytics_from_raw(
 
     Fails when either raw table holds no snapshot.
     """
-    from pyspark.sql import functions as F
-
     names = snapshots.latest_snapshot_names({"youtube": youtube_raw, "tiktok": tiktok_raw})
-    yt_rows = youtube_raw.where(F.col(snapshots.SNAPSHOT) == F.lit(names["youtube"]))
-    tt_rows = tiktok_raw.where(F.col(snapshots.SNAPSHOT) == F.lit(names["tiktok"]))
-    yt = normalize.normalize_youtube(yt_rows, rules)
-    tt = normalize.normalize_tiktok(ingest.tiktok_measures(tt_rows, rules), rules)
+    return analytics_of(
+        youtube_raw.where(F.col(snapshots.SNAPSHOT) == F.lit(names["youtube"])),
+        tiktok_raw.where(F.col(snapshots.SNAPSHOT) == F.lit(names["tiktok"])),
+        rules,
+    )
+
+
+def analytics_of(youtube_rows: DataFrame, tiktok_rows: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFrame:
+    """The analytics table over exactly the given raw rows."""
+    yt = normalize.normalize_youtube(youtube_rows, rules)
+    tt = normalize.normalize_tiktok(ingest.tiktok_measures(tiktok_rows, rules), rules)
     return normalize.build_analytics(yt, tt)
 
 
+def previous_analytics(
+    youtube_raw: DataFrame, tiktok_raw: DataFrame, rules: C.Rules = C.DEFAULT
+) -> DataFrame:
+    """Analytics over the second newest snapshot of each table; without one, no rows."""
+    rows = []
+    for raw in (youtube_raw, tiktok_raw):
+        older = snapshots.recent_snapshot_names(raw)[1:]
+        rows.append(raw.where(F.col(snapshots.SNAPSHOT).isin(older)))
+    return analytics_of(*rows, rules)
+
+
+def newest_posts(
+    youtube_raw: DataFrame, tiktok_raw: DataFrame, columns: list, rules: C.Rules = C.DEFAULT
+) -> DataFrame:
+    """``columns`` of each post's newest state over all snapshots of both platforms."""
+    return upsert.newest_per_post(upsert.all_snapshots(youtube_raw, tiktok_raw, rules), columns)
+
+
 @dataclass
 class LandedAnswers:
     """The four per-creator answers of a YouTube pull, as tables."""

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators import ingest, normalize, readout, reports, scoring
+from ..operators import activity, history, ingest, normalize, readout, reports, scoring, upsert
 from ..schemas import YOUTUBE_RAW as YOUTUBE_RAW_SCHEMA
 from ..session import new_work_dir
-from ..sources import snapshots
+from ..sources import snapshot_files, snapshots
 from ..sources.tables import (
     API_LANDING,
     CREATOR_ROSTER,
@@ -187,6 +187,49 @@ def analytics_upsert(spark, root, work_dir: str | None = None):
     )
 
 
+def analytics_from_files(spark, root, work_dir: str | None = None):
+    """Every raw snapshot published as a named file, then analytics from the newest files."""
+    out = work_dir or new_work_dir(spark, "analytics_from_files")
+    for table in (YOUTUBE_RAW, TIKTOK_RAW):
+        snapshot_files.publish_snapshots(_t(spark, root, table), f"{out}/raw")
+    return jobs.run_analytics_from_files(spark, f"{out}/raw", f"{out}/analytics")
+
+
+# -- history and habits of creators -------------------------------------------------------
+
+def _newest_posts(spark, root, columns: list) -> DataFrame:
+    return pipeline.newest_posts(_t(spark, root, YOUTUBE_RAW), _t(spark, root, TIKTOK_RAW), columns)
+
+
+def cross_platform_sequencing(spark, root):
+    """Does a YouTube post followed by a TikTok post go with more engagement on both?"""
+    return activity.cross_platform_sequencing(_newest_posts(spark, root, activity.POST_COLUMNS))
+
+
+def posting_bursts(spark, root):
+    """Each creator's posts on both platforms as bursts of activity, with their engagement."""
+    return activity.posting_bursts(_newest_posts(spark, root, activity.POST_COLUMNS))
+
+
+def creator_growth(spark, root):
+    """Views and engagements that creators' posts gained from snapshot to snapshot."""
+    return history.creator_growth(
+        upsert.all_snapshots(_t(spark, root, YOUTUBE_RAW), _t(spark, root, TIKTOK_RAW))
+    )
+
+
+def scorecard_changes(spark, root):
+    """Who moved up or down, joined or left the scorecard since the previous snapshots."""
+    previous = pipeline.previous_analytics(_t(spark, root, YOUTUBE_RAW), _t(spark, root, TIKTOK_RAW))
+    return history.scorecard_changes(analytics(spark, root), previous)
+
+
+def week_old_results(spark, root):
+    """Every post's counts at the first measurement a week after publication."""
+    rows = upsert.all_snapshots(_t(spark, root, YOUTUBE_RAW), _t(spark, root, TIKTOK_RAW))
+    return history.results_at_age(rows, _t(spark, root, API_LANDING))
+
+
 # -- creators --------------------------------------------------------------------------
 
 def creator_rollup(spark, root):

@@ -30,12 +30,17 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def list_entries(spark: SparkSession, path: str) -> list:
+    """Name of each entry of ``path`` and whether it is a folder (empty without ``path``)."""
     fs, p = _path(spark, path)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
+
+
+def list_dirs(spark: SparkSession, path: str) -> list:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    return [name for name, is_dir in list_entries(spark, path) if is_dir]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list | None = None) -> None:

@@ -56,6 +56,12 @@ def latest_snapshot_names(tables: dict, column: str = SNAPSHOT) -> dict:
     return found
 
 
+def recent_snapshot_names(df: DataFrame, count: int = 2, column: str = SNAPSHOT) -> list:
+    """The greatest snapshot names of a table, newest first; fewer if it has fewer."""
+    named = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return [r[0] for r in named.orderBy(F.col(column).desc()).limit(count).collect()]
+
+
 def read_latest_snapshot(df: DataFrame, column: str = SNAPSHOT) -> DataFrame:
     """Rows of the newest snapshot only, all columns, repeated rows kept."""
     name = latest_snapshot_name(df, column)
