@@ -21,9 +21,8 @@ from ..operators import readout, reports, scoring
 from ..operators.upsert import (
     POST_KEY,
     UPSERT_COLUMNS,
+    all_snapshots,
     newest_per_post,
-    normalized_tiktok_snapshots,
-    normalized_youtube_snapshots,
 )
 from ..sources import landing as LD
 from ..sources import keyed, sinks, snapshot_files, snapshots
@@ -324,31 +323,28 @@ def run_analytics_upsert(
 ) -> DataFrame:
     """Merge new and changed snapshots into the keyed analytics table.
 
-    ``table_dir/merged/v=N`` records the state of each snapshot that merge N
-    has seen.  A snapshot with late rows differs from its recorded state and is
-    merged again; merging keeps the row of the greatest snapshot per post, so
-    repeating a merge changes nothing and an older snapshot arriving late never
-    replaces a newer row.  The record is written last: a run stopped before it
-    merges again.
+    ``table_dir/merged`` records the state of each snapshot that was merged.  A
+    snapshot with late rows differs from its recorded state and is merged again;
+    merging keeps the row of the greatest snapshot per post, so repeating a merge
+    changes nothing and an older snapshot arriving late never replaces a newer
+    row.  The record is written last: a run stopped before it merges again.
     """
     found = _snapshot_states(C.YOUTUBE, youtube_raw).unionByName(_snapshot_states(C.TIKTOK, tiktok_raw))
     # One entry per snapshot: a handful of names per platform, not data rows.
     states = {tuple(r) for r in found.collect()}
     if not states:
         raise snapshots.NoSnapshotError("no snapshot to merge")
-    records = [v for v in sinks.list_dirs(spark, _out(table_dir, "merged")) if sinks.committed(spark, f"{table_dir}/merged/{v}")]
-    newest = max(records, key=lambda v: int(v[2:]), default=None)
-    merged = {tuple(r) for r in spark.read.parquet(f"{table_dir}/merged/{newest}").collect()} if newest else set()
+    record = _out(table_dir, "merged")
+    merged = {tuple(r) for r in spark.read.parquet(record).collect()} if sinks.committed(spark, record) else set()
     pending = {(platform, name) for platform, name, *_ in states - merged}
     if pending:
         yt_new, tt_new = ([name for p, name in pending if p == platform] for platform in (C.YOUTUBE, C.TIKTOK))
-        rows = normalized_youtube_snapshots(
-            youtube_raw.where(F.col("snapshot_name").isin(yt_new)), rules
-        ).unionByName(
-            normalized_tiktok_snapshots(tiktok_raw.where(F.col("snapshot_name").isin(tt_new)), rules)
+        rows = all_snapshots(
+            youtube_raw.where(F.col("snapshot_name").isin(yt_new)),
+            tiktok_raw.where(F.col("snapshot_name").isin(tt_new)),
+            rules,
         )
-        version = max(keyed.versions(spark, table_dir), default=0) + 1
-        keyed.merge_keyed(rows.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post, version)
-        record = spark.createDataFrame(sorted(states), "platform string, snapshot_name string, row_count long, content string")
-        sinks.write_table(record.coalesce(1), f"{table_dir}/merged/v={version}")
+        keyed.merge_keyed(rows.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post)
+        entries = spark.createDataFrame(sorted(states), "platform string, snapshot_name string, row_count long, content string")
+        sinks.write_table(entries.coalesce(1), record)
     return keyed.read_keyed(spark, table_dir).select(*UPSERT_COLUMNS)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the queries over posts' history.
+"""Reference SQL (DuckDB dialect) of the queries over posts' history and subtotals.
 
 Written as plainly as SQL allows, pairs of posts and all, as a second statement
 of what the queries return; see ``oracle``.
@@ -6,7 +6,7 @@ of what the queries return; see ``oracle``.
 
 from __future__ import annotations
 
-from .oracle import ANALYTICS_CTES, ANALYTICS_UPSERT_BODY, BUILD_ANALYTICS_SQL, _scorecard_body
+from .oracle import ANALYTICS_CTES, ANALYTICS_UPSERT_BODY, BUILD_ANALYTICS_SQL, _scorecard_body, with_analytics
 
 POSTS = (
     "WITH "
@@ -128,7 +128,23 @@ ordered AS (
 SELECT * EXCLUDE (k) FROM ordered WHERE k = 1"""
 )
 
+_CUBE = ("platform", "campaign", "tier", "content_format", "period_month")
+REPORT_CUBE_SQL = with_analytics(
+    "g AS (SELECT concat_ws(',', "
+    + ", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in _CUBE)
+    + ") AS grouped_by, "
+    + ", ".join(_CUBE)
+    + """,
+  count(DISTINCT creator_handle) AS creator_count, count(DISTINCT video_id) AS video_count,
+  CAST(sum(view_count) AS BIGINT) AS total_views, CAST(sum(total_engagements) AS BIGINT) AS total_engagements,
+  sum(modeled_spend_usd) AS total_spend, avg(engagement_rate) AS avg_er
+FROM analytics GROUP BY CUBE ("""
+    + ", ".join(_CUBE)
+    + "))\nSELECT * FROM g"
+)
+
 HISTORY_SQL = {
+    "report_cube": REPORT_CUBE_SQL,
     "analytics_from_files": BUILD_ANALYTICS_SQL,
     "cross_platform_sequencing": CROSS_PLATFORM_SEQUENCING_SQL,
     "posting_bursts": POSTING_BURSTS_SQL,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators import activity, history, ingest, normalize, readout, reports, scoring, upsert
+from ..operators import activity, history, ingest, normalize, readout, reports, scoring, statistics, upsert
 from ..schemas import YOUTUBE_RAW as YOUTUBE_RAW_SCHEMA
 from ..session import new_work_dir
 from ..sources import snapshot_files, snapshots
@@ -318,6 +318,24 @@ def engagement_alerts_emoji(spark, root):
     return reports.engagement_alerts(analytics(spark, root), markers=True)
 
 
+def report_cube(spark, root):
+    """Totals of every combination of the report dimensions with all subtotals, as a table."""
+    out = new_work_dir(spark, "report_cube")
+    return jobs.materialize(spark, statistics.report_cube(analytics(spark, root)), f"{out}/report_cube")
+
+
+def engagement_percentiles(spark, root):
+    """Engagement percentiles per tier and month, and over all months, from stored sketches."""
+    out = new_work_dir(spark, "engagement_percentiles")
+    summary = jobs.materialize(spark, statistics.engagement_summary(analytics(spark, root)), f"{out}/summary")
+    return statistics.percentiles(summary.unionByName(statistics.combine_months(summary)))
+
+
+def phase_change_confidence(spark, root):
+    """Did engagement change between campaign phases by more than chance?"""
+    return statistics.phase_change_confidence(analytics(spark, root))
+
+
 def report_reconciliation(spark, root):
     """Do the funnel, trend and tier views add up to analytics per platform?"""
     a = analytics(spark, root)

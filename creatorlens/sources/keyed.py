@@ -1,9 +1,10 @@
-"""Keyed tables kept in buckets, so that a merge rewrites only what it touches.
+"""Keyed tables: plain Parquet, of which a merge rewrites only what it touches.
 
-Rows live in ``table/data/v=N/bucket=B``.  Each merge writes the buckets that
-new rows fall in and then a layout, ``table/layout/v=N``, that names the
-version of every bucket.  A merge counts once its layout is complete: one that
-was stopped half-way leaves the table as it was and can be repeated.
+Rows lie in ``<table>/rows``, partitioned by a hash of their key.  A merge first
+stages the new content of the buckets that its rows fall in, then overwrites just
+those partitions from the staged copy.  A merge stopped while it stages has
+changed nothing; one stopped while it overwrites is finished from the staged copy
+when the next merge begins.
 """
 
 from __future__ import annotations
@@ -15,56 +16,73 @@ from pyspark.sql import functions as F
 
 from . import sinks
 
-BUCKETS = 64
-_BUCKET = "bucket"
+#: Rows of a bucket at most; beyond that the table is dealt to twice as many.
+BUCKET_ROWS = 2_000_000
+_LAYOUT = ["buckets", "bucket"]
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the finished merges, ascending."""
-    names = [n for n in sinks.list_dirs(spark, f"{table}/layout") if n.startswith("v=")]
-    return sorted(int(n[2:]) for n in names if sinks.committed(spark, f"{table}/layout/{n}"))
+def _rows(table: str) -> str:
+    return f"{table}/rows"
 
 
-def _layout(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """Version of each bucket, at most ``BUCKETS`` entries."""
-    done = [v for v in versions(spark, table) if before is None or v < before]
-    if not done:
-        return {}
-    return {r[_BUCKET]: r["version"] for r in spark.read.parquet(f"{table}/layout/v={done[-1]}").collect()}
+def _staged(table: str) -> str:
+    return f"{table}/staged"
 
 
-def _read(spark: SparkSession, table: str, layout: dict[int, int]) -> DataFrame | None:
-    paths = [f"{table}/data/v={v}/{_BUCKET}={b}" for b, v in sorted(layout.items())]
-    return spark.read.parquet(*paths) if paths else None
+def _bucket_count(spark: SparkSession, folder: str) -> int:
+    """Number of buckets that a folder is dealt to; 0 if it holds no rows."""
+    names = [n for n in sinks.list_dirs(spark, folder) if n.startswith("buckets=")]
+    return max((int(n.partition("=")[2]) for n in names), default=0)
+
+
+def _publish(spark: SparkSession, table: str) -> None:
+    """Overwrite the table's partitions that are staged, or all if their number changed."""
+    buckets = _bucket_count(spark, _staged(table))
+    if buckets:
+        mode = "dynamic" if buckets == _bucket_count(spark, _rows(table)) else "static"
+        staged = spark.read.parquet(_staged(table)).repartition(*_LAYOUT)
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(*_LAYOUT).parquet(_rows(table))
+    sinks.touch(spark, f"{_staged(table)}/_PUBLISHED")
+
+
+def finish_merge(spark: SparkSession, table: str) -> None:
+    """Finish a merge that was stopped after it had staged its result."""
+    if sinks.committed(spark, _staged(table)) and not sinks.exists(spark, f"{_staged(table)}/_PUBLISHED"):
+        _publish(spark, table)
 
 
 def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
-    """The table after its last finished merge; None before the first."""
-    return _read(spark, table, _layout(spark, table))
+    """The table after its last merge; None while it holds no rows."""
+    if not _bucket_count(spark, _rows(table)):
+        return None
+    return spark.read.parquet(_rows(table)).drop(*_LAYOUT)
 
 
 def merge_keyed(
-    rows: DataFrame,
-    table: str,
-    keys: list[str],
-    newest: Callable[[DataFrame], DataFrame],
-    version: int,
+    rows: DataFrame, table: str, keys: list[str], newest: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge ``rows`` into the table as merge number ``version``.
+    """Merge ``rows`` into the table.
 
     ``newest`` picks one row per key.  It must not depend on the order of its
     input; then merging rows again, or in another order, changes nothing.
     """
     spark = rows.sparkSession
-    bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
-    touched = {r[_BUCKET] for r in bucketed.select(_BUCKET).distinct().collect()}
-    layout = _layout(spark, table, before=version)
-    old = _read(spark, table, {b: v for b, v in layout.items() if b in touched})
-    merged = newest(rows if old is None else old.select(rows.columns).unionByName(rows))
-    placed = merged.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
-    sinks.write_table(placed.repartition(_BUCKET), f"{table}/data/v={version}", partition_by=[_BUCKET])
-    # A bucket whose rows have no usable key holds none.
-    written = {int(n.partition("=")[2]) for n in sinks.list_dirs(spark, f"{table}/data/v={version}")}
-    layout |= {b: version for b in touched & written}
-    entries = spark.createDataFrame(sorted(layout.items()), f"{_BUCKET} int, version int")
-    sinks.write_table(entries.coalesce(1), f"{table}/layout/v={version}")
+    finish_merge(spark, table)
+    old, buckets = read_keyed(spark, table), _bucket_count(spark, _rows(table))
+    size = rows.count() + (old.count() if old is not None else 0)
+    wanted = max(buckets, 1)
+    while wanted * BUCKET_ROWS < size:
+        wanted *= 2
+
+    def dealt(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64(*keys), F.lit(wanted)).cast("int")
+        return df.withColumns({"buckets": F.lit(wanted), "bucket": place})
+
+    if old is not None:
+        if wanted == buckets > 1:
+            touched = [r[0] for r in dealt(rows).select("bucket").distinct().collect()]
+            old = spark.read.parquet(_rows(table)).where(F.col("bucket").isin(touched))
+        rows = old.select(rows.columns).unionByName(rows)
+    sinks.write_table(dealt(newest(rows)).repartition(*_LAYOUT), _staged(table), partition_by=_LAYOUT)
+    _publish(spark, table)

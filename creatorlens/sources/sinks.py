@@ -7,6 +7,9 @@ itself in the same run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path`` as a mark."""
+    fs, p = _path(spark, path)
+    fs.create(p, True).close()
+
+
 def list_entries(spark: SparkSession, path: str) -> list:
     """Name of each entry of ``path`` and whether it is a folder (empty without ``path``)."""
     fs, p = _path(spark, path)
@@ -51,23 +60,26 @@ def write_table(df: DataFrame, path: str, partition_by: list | None = None) -> N
     w.parquet(path)
 
 
-def write_tables(tables: dict, max_parallel: int = 8) -> None:
-    """Write independent tables ``{path: DataFrame}`` as concurrent Spark jobs.
+def write_together(writes: list, max_parallel: int = 8) -> None:
+    """Run functions that each write a table as concurrent Spark jobs.
 
     Spark schedules jobs submitted from several threads side by side, so
     small tables do not wait for each other and executors stay busy.  The
     first failure is raised after all writes have finished.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    if not tables:
+    if not writes:
         return
-    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
-        futures = [pool.submit(write_table, df, path) for path, df in tables.items()]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(write) for write in writes]
     for f in futures:
         f.result()
 
 
+def write_tables(tables: dict) -> None:
+    """Write independent tables ``{path: DataFrame}`` side by side."""
+    write_together([partial(write_table, df, path) for path, df in tables.items()])
+
+
 # Quotes are doubled, everything else in a field stands as it is.
 _CSV = {"header": "true", "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": ""}
 
@@ -113,8 +125,7 @@ def export_tables(tables: dict, out_dir: str, fmt: str = "parquet", single_file:
     """
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
     if fmt == "csv":
-        for name, df in tables.items():
-            write_csv_export(df, paths[name], single_file)
+        write_together([partial(write_csv_export, df, paths[name], single_file) for name, df in tables.items()])
     elif fmt == "parquet":
         write_tables({paths[name]: df for name, df in tables.items()})
     else:

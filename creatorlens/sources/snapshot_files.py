@@ -7,8 +7,6 @@ files; a single file of that name, put there by another tool, is read as well.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from . import sinks
 from .snapshots import SNAPSHOT, NoSnapshotError
 
 SUFFIX = ".csv"
-_WRITES_AT_ONCE = 4
 
 
 def publish_snapshots(raw: DataFrame, folder: str) -> list:
@@ -28,12 +25,8 @@ def publish_snapshots(raw: DataFrame, folder: str) -> list:
     names = [r[0] for r in raw.select(SNAPSHOT).where(F.col(SNAPSHOT).isNotNull()).distinct().collect()]
     rest = [c for c in raw.columns if c != SNAPSHOT]
 
-    def write(name: str) -> None:
-        rows = raw.where(F.col(SNAPSHOT) == name).select(*[f"`{c}`" for c in rest])
-        sinks.write_csv_export(rows, f"{folder.rstrip('/')}/{name}{SUFFIX}")
-
-    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
-        list(pool.map(write, names))
+    exports = {f"{name}{SUFFIX}": raw.where(F.col(SNAPSHOT) == name).select(*[f"`{c}`" for c in rest]) for name in names}
+    sinks.export_tables(exports, folder, fmt="csv")
     return sorted(names)
 
 

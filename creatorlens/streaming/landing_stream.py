@@ -59,7 +59,7 @@ def _merge_current(work_dir: str):
     def merge(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         rows = batch.select(*REQUEST, "fetched_at", "landing_id")
-        keyed.merge_keyed(rows, f"{work_dir}/current", REQUEST, _newest_per_request, epoch)
+        keyed.merge_keyed(rows, f"{work_dir}/current", REQUEST, _newest_per_request)
         batch.unpersist()
 
     return merge

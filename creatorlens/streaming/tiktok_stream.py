@@ -27,7 +27,7 @@ from .source import read_stream
 def _merge_batch(table_dir: str):
     def merge(batch: DataFrame, epoch: int) -> None:
         batch.persist()
-        keyed.merge_keyed(batch.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post, epoch)
+        keyed.merge_keyed(batch.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post)
         batch.unpersist()
 
     return merge

@@ -214,24 +214,61 @@ def test_newest_state_is_order_independent(spark, scratch):
     assert (whole["b"].view_count, whole["b"].like_count) == (9, 3)
     assert set(whole) == {"a", "b", "c"}
     # Merge snapshots one at a time, newest first and one twice.
-    for n, snap in enumerate(["tiktok_raw_3", "tiktok_raw_2", "tiktok_raw_1", "tiktok_raw_2"]):
+    for snap in ["tiktok_raw_3", "tiktok_raw_2", "tiktok_raw_1", "tiktok_raw_2"]:
         part = rows.where(F.col("snapshot_name") == snap).select(*upsert.UPSERT_COLUMNS)
-        keyed.merge_keyed(part, f"{scratch}/t", upsert.POST_KEY, upsert.newest_per_post, n)
+        keyed.merge_keyed(part, f"{scratch}/t", upsert.POST_KEY, upsert.newest_per_post)
     step = {r.video_id: r for r in keyed.read_keyed(spark, f"{scratch}/t").select(*upsert.UPSERT_COLUMNS).collect()}
     assert step == whole
 
 
-def test_merge_leaves_other_buckets_alone(spark, scratch):
-    newest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
-    rows = spark.range(500).selectExpr("id as k", "0 as v")
-    keyed.merge_keyed(rows, scratch, ["k"], newest, 0)
-    keyed.merge_keyed(spark.createDataFrame([(7, 5)], "k long, v int"), scratch, ["k"], newest, 1)
-    assert len([n for n in os.listdir(f"{scratch}/data/v=1") if n.startswith("bucket=")]) == 1
+def _greatest(df):
+    return df.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def _part_files(table):
+    return {os.path.join(d, f) for d, _, files in os.walk(f"{table}/rows") for f in files if f.endswith(".parquet")}
+
+
+def test_merge_leaves_other_buckets_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 100)
+    keyed.merge_keyed(spark.range(500).selectExpr("id as k", "0 as v"), scratch, ["k"], _greatest)
+    before = _part_files(scratch)
+    assert len(before) == 8
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 200)
+    keyed.merge_keyed(spark.createDataFrame([(7, 5)], "k long, v int"), scratch, ["k"], _greatest)
+    assert len(before - _part_files(scratch)) == 1
     table = keyed.read_keyed(spark, scratch)
     assert table.count() == 500 and table.where("v = 5").first().k == 7
-    # A merge stopped before its layout was written has not happened.
-    newest(rows).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{scratch}/data/v=2")
-    assert keyed.versions(spark, scratch) == [0, 1]
+
+
+def test_a_grown_table_is_dealt_to_more_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 100)
+    for k in range(4):
+        keyed.merge_keyed(spark.range(k * 90, k * 90 + 100).selectExpr("id as k", f"{k} as v"), scratch, ["k"], _greatest)
+    assert {r.k: r.v for r in keyed.read_keyed(spark, scratch).collect()} == {k: min(k // 90, 3) for k in range(370)}
+    assert os.listdir(f"{scratch}/rows").count("buckets=4") == 1 and not os.path.exists(f"{scratch}/rows/buckets=1")
+
+
+@pytest.mark.parametrize("stop", ["staging", "publishing", "marking"])
+def test_merge_stopped_at_any_write_is_made_good(spark, scratch, monkeypatch, stop):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 100)
+    keyed.merge_keyed(spark.range(300).selectExpr("id as k", "0 as v"), scratch, ["k"], _greatest)
+    new = spark.range(250, 450).selectExpr("id as k", "1 as v")
+
+    def fail(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        module, name = {"staging": (sinks, "write_table"), "publishing": (keyed, "_publish"), "marking": (sinks, "touch")}[stop]
+        broken.setattr(module, name, fail)
+        with pytest.raises(RuntimeError):
+            keyed.merge_keyed(new, scratch, ["k"], _greatest)
+    want = {k: int(k >= 250) for k in range(450)}
+    if stop != "staging":
+        keyed.finish_merge(spark, scratch)
+        assert {r.k: r.v for r in keyed.read_keyed(spark, scratch).collect()} == want
+    keyed.merge_keyed(new, scratch, ["k"], _greatest)
+    assert {r.k: r.v for r in keyed.read_keyed(spark, scratch).collect()} == want
 
 
 def test_late_rows_of_a_merged_snapshot_are_merged(spark, scratch):
