@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -47,8 +48,12 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 
 def word_table(separators: bytes) -> np.ndarray:
-    """Maps each byte to itself, ``A-Z`` to lower case and separators to 0."""
+    """Maps each byte to itself, ``A-Z`` to lower case and separators to 0.
+
+    The byte 0 itself, where it belongs to words, becomes one that UTF-8 never has.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[65:91] += 32
     table[np.frombuffer(separators, np.uint8)] = 0
     return table
@@ -88,8 +93,16 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(pow(_BASE, -1, 1 << 64))
 
 
+#: Longer words are hashed one by one: sums modulo 2**64 repeat for some long patterns.
+SUMMED_BYTES = 64
+
+
 class RunHashes:
-    """Hashes of any runs within a sequence of 64-bit codes, wherever they start."""
+    """Hashes of any runs within a sequence of 64-bit codes, wherever they start.
+
+    Runs of over ``SUMMED_BYTES`` codes that alternate in certain patterns can have
+    the same hash, however unlike they are.
+    """
 
     def __init__(self, codes: np.ndarray):
         size = BLOCK_BYTES
@@ -114,7 +127,10 @@ def _hash_words(data: np.ndarray, table: np.ndarray, firsts: np.ndarray):
     starts[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return RunHashes(byte_codes()[b]).of(starts, ends), starts, ends
+    hashes = RunHashes(byte_codes()[b]).of(starts, ends)
+    for k in np.flatnonzero(ends - starts > SUMMED_BYTES).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(b[starts[k] : ends[k]].tobytes())
+    return hashes, starts, ends
 
 
 def word_hashes(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.byte_bpe import decode_ids, encode_texts
+from creatorlens.llm.collocations import collocations
 from creatorlens.llm.decontamination import benchmark_matches, contamination
 from creatorlens.llm.exact_dedup import exact_duplicates
 from creatorlens.llm.hidden_markov import score_texts
@@ -92,3 +93,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations(read_table(spark, root, "documents"))
