@@ -13,6 +13,7 @@ from creatorlens.llm.byte_bpe import decode_ids, encode_texts
 from creatorlens.llm.collocations import collocations
 from creatorlens.llm.decontamination import benchmark_matches, contamination
 from creatorlens.llm.exact_dedup import exact_duplicates
+from creatorlens.llm.fill_in_middle import fill_in_middle, restore
 from creatorlens.llm.hidden_markov import score_texts
 from creatorlens.llm.html_text import extract_text
 from creatorlens.llm.jaccard_join import similar_documents
@@ -98,3 +99,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words most belong together."""
     return collocations(read_table(spark, root, "documents"))
+
+
+def fill_in_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, as digests of the output and of the text restored."""
+    docs = fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
