@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creatorlens.llm.byte_bpe import decode_ids, encode_texts
 from creatorlens.llm.collocations import collocations
 from creatorlens.llm.decontamination import benchmark_matches, contamination
+from creatorlens.llm.disclosure import KINDS, find_personal_data
 from creatorlens.llm.exact_dedup import exact_duplicates
 from creatorlens.llm.fill_in_middle import fill_in_middle, restore
 from creatorlens.llm.hidden_markov import score_texts
@@ -113,3 +114,15 @@ def fill_in_middles(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data or terms that would reveal some."""
+    found = find_personal_data(read_table(spark, root, "documents"), keep=["doc_id"])
+    base = F.filter("spans", lambda s: s.kind.isin(*KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
