@@ -38,7 +38,7 @@ _ENDS = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
 #: Share of the texts in the sample, and how often a phrase must occur there.
 SAMPLE_SHARE, SAMPLE_COUNT = 0.125, 2
 #: Phrases that a task gathers before it adds up equal ones and hands them on.
-_GATHERED = 1 << 21
+_GATHERED = 1 << 19
 _IDS = [f"w{k}" for k in range(LONGEST)]
 
 
