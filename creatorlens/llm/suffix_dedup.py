@@ -2,8 +2,10 @@
 
 Every string of ``window`` bytes contains the smallest hash of its short
 substrings, at the same place wherever the string occurs.  Only suffixes that
-start at such places are needed, about one in eighty.  What stands around each
-is its surroundings: enough bytes on both sides for all windows that chose it.
+start at such places are needed, about one in eighty, and of these only those
+whose leading bytes are repeated; a bitmap tells all tasks which may be.  What
+stands around each is its surroundings: enough bytes on both sides for all windows
+that chose it.
 
 Where two surroundings are equal, all their windows are repeated.  The others
 with the same leading bytes are range-partitioned by sampled splitters, sorted,
@@ -18,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm.arrow_text import BLOCK_BYTES, RunHashes, blocks, byte_codes, byte_view, mix
+from creatorlens.llm.bitmap import bitmap_of, is_member
 from creatorlens.llm.storage import stored
 
 WINDOW_BYTES = 200
@@ -72,47 +76,77 @@ def _chosen(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarr
     return place, text, ranked[place].view(np.int64), around.view(np.int64)
 
 
-def _suffixes(text: Column, window: int) -> Column:
-    """The suffixes of each text that stand for its windows."""
+def _places(column: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Row, place there, and hashes of leading bytes and surroundings of all chosen places."""
+    data, offsets = byte_view(column)
+    found = []
+    for first, last in blocks(offsets):
+        begin, end = int(offsets[first]), int(offsets[last])
+        # A text longer than a block is read in parts that overlap by what a place needs.
+        for a in range(begin, max(end, begin + 1), BLOCK_BYTES):
+            low, high = max(a - 2 * window, begin), min(a + BLOCK_BYTES + 2 * window, end)
+            bounds = offsets[first : last + 1] if end - begin <= BLOCK_BYTES else np.array([low, high])
+            low, high = (begin, end) if end - begin <= BLOCK_BYTES else (low, high)
+            place, row, leading, around = _chosen(data[low:high], bounds - low, window)
+            mine = (place + low >= a) & (place + low < a + BLOCK_BYTES)
+            row, place, leading, around = row[mine], place[mine] + low, leading[mine], around[mine]
+            found.append((row + first, place - offsets[row + first], leading, around))
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 4
 
-    @F.arrow_udf("array<struct<place int, leading long, around long>>")
+
+def _listed(row: np.ndarray, rows: int, columns: dict[str, pa.Array]) -> pa.Array:
+    """One list of structs for each row; ``row`` is ascending."""
+    ends = np.searchsorted(row, np.arange(rows + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def _leading(text: Column, window: int) -> Column:
+    """Hashes of what each chosen suffix of a text begins with."""
+
+    @F.arrow_udf("array<long>")
     def find(column: pa.Array) -> pa.Array:
-        data, offsets = byte_view(column)
-        found = []
-        for first, last in blocks(offsets):
-            begin, end = int(offsets[first]), int(offsets[last])
-            # A text longer than a block is read in parts that overlap by what a place needs.
-            for a in range(begin, max(end, begin + 1), BLOCK_BYTES):
-                low, high = max(a - 2 * window, begin), min(a + BLOCK_BYTES + 2 * window, end)
-                bounds = offsets[first : last + 1] if end - begin <= BLOCK_BYTES else np.array([low, high])
-                low, high = (begin, end) if end - begin <= BLOCK_BYTES else (low, high)
-                place, row, leading, around = _chosen(data[low:high], bounds - low, window)
-                mine = (place + low >= a) & (place + low < a + BLOCK_BYTES)
-                row, place, leading, around = row[mine], place[mine] + low, leading[mine], around[mine]
-                found.append((row + first, place - offsets[row + first], leading, around))
-        row, place, leading, around = map(np.concatenate, zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
+        row, _, leading, _ = _places(column, window)
         ends = np.searchsorted(row, np.arange(len(column) + 1))
-        columns = [pa.array(place.astype(np.int32)), pa.array(leading), pa.array(around)]
-        rows = pa.StructArray.from_arrays(columns, ["place", "leading", "around"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leading))
 
     return find(text)
 
 
-def _surroundings(text: Column, places: Column, window: int) -> Column:
-    """The bytes before and from each place, as many as its windows reach."""
+def _suffixes(text: Column, window: int, repeated: Broadcast) -> Column:
+    """The chosen suffixes of each text whose leading bytes may be repeated."""
+
+    @F.arrow_udf("array<struct<place int, leading long, around long>>")
+    def find(column: pa.Array) -> pa.Array:
+        row, place, leading, around = _places(column, window)
+        held = is_member(repeated.value, leading.view(np.uint64))
+        columns = {"place": pa.array(place[held].astype(np.int32)), "leading": pa.array(leading[held]), "around": pa.array(around[held])}
+        return _listed(row[held], len(column), columns)
+
+    return find(text)
+
+
+#: Tells the places of a document apart in ``_place_id``; odd, below 2**32.
+_SPREAD = 2654435761
+
+
+def _surroundings(text: Column, row: Column, window: int, wanted: Broadcast) -> Column:
+    """The bytes before and from each place in ``wanted``, as many as its windows reach."""
     width = window - LEADING_BYTES + 1
 
-    @F.arrow_udf("array<struct<place int, before binary, suffix binary>>")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for text, at in zip(texts, places, strict=True):
-            data = text.as_buffer() if text.is_valid else b""
-            view = memoryview(data)
-            out.append([{"place": p, "before": bytes(view[max(p - width + 1, 0) : p]), "suffix": bytes(view[p : p + window])} for p in at.as_py()])
-        return pa.array(out, pa.list_(pa.struct({"place": pa.int32(), "before": pa.binary(), "suffix": pa.binary()})))
+    @F.arrow_udf("array<struct<place int, leading long, before binary, suffix binary>>")
+    def cut(texts: pa.Array, rows: pa.Array) -> pa.Array:
+        of, place, leading, _ = _places(texts, window)
+        ids = rows.to_numpy()[of] ^ place * _SPREAD
+        held = is_member(wanted.value, ids.view(np.uint64))
+        of, place, leading = of[held], place[held], leading[held]
+        data, offsets = byte_view(texts)
+        at, low, high = place + offsets[of], offsets[of], offsets[of + 1]
+        before = [data[a:b].tobytes() for a, b in zip(np.maximum(at - width + 1, low).tolist(), at.tolist(), strict=True)]
+        suffix = [data[a:b].tobytes() for a, b in zip(at.tolist(), np.minimum(at + window, high).tolist(), strict=True)]
+        columns = {"place": pa.array(place.astype(np.int32)), "leading": pa.array(leading)}
+        return _listed(of, len(texts), columns | {"before": pa.array(before, pa.binary()), "suffix": pa.array(suffix, pa.binary())})
 
-    return cut(text, places)
+    return cut(text, row)
 
 
 def _window_hashes(before: Column, suffix: Column, window: int) -> Column:
@@ -196,7 +230,8 @@ def _compare(window: int):
             held = table if held is None else pa.concat_tables([held, table])
             if len(held) > _SORTED_TOGETHER:
                 leading = held["leading"].to_numpy()
-                whole = int(np.searchsorted(leading, leading[-1]))
+                others = np.flatnonzero(leading != leading[-1])
+                whole = int(others[-1]) + 1 if len(others) else 0
                 if whole:
                     yield spans(held.slice(0, whole))
                     held = held.slice(whole)
@@ -260,9 +295,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
-    suffixes = rows.select("row", F.explode(_suffixes(F.col("text"), window)).alias("s")).select("row", "s.*")
+    context = docs.sparkSession.sparkContext
+    leading = rows.select(F.explode(_leading(F.col("text"), window)).alias("leading"))
+    often = bitmap_of(leading.groupBy("leading").count().filter("count > 1"), "leading")
+    suffixes = rows.select("row", F.explode(_suffixes(F.col("text"), window, context.broadcast(often))).alias("s"))
+    suffixes = stored(suffixes.select("row", "s.*"))
     same = suffixes.groupBy("leading", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("one"))
-    same = stored(same.join(same.groupBy("leading").agg(F.sum("n").alias("all")).filter("all > 1").select("leading"), "leading", "left_semi"))
+    same = stored(same)
 
     # Surroundings that occur again as a whole: all windows around the place are repeated.
     again = suffixes.join(same.filter("n > 1").select("leading", "around"), ["leading", "around"], "left_semi")
@@ -271,27 +310,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     # Of leading bytes with several surroundings, one suffix for each of these.
     several = same.groupBy("leading").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    crowded = F.col("kinds") > CROWDED
-    wanted = stored(
-        same.join(several, "leading")
-        .select("one.row", F.when(~crowded, F.col("one.place")).alias("few"), F.when(crowded, F.col("one.place")).alias("many"))
-        .groupBy("row")
-        .agg(F.collect_list("few").alias("few"), F.collect_list("many").alias("many"))
-    )
-
-    def around(places: str) -> DataFrame:
-        found = _joined(rows.select("row", "text"), wanted.filter(F.size(places) > 0).select("row", places), places, "inner")
-        return found.select("row", F.explode(_surroundings(F.col("text"), F.col(places), window)).alias("s"))
-
+    wanted = same.join(several.select("leading"), "leading", "left_semi")
+    ids = wanted.select(F.col("one.row").bitwiseXOR(F.col("one.place").cast("long") * _SPREAD).alias("id"))
+    found = _surroundings(F.col("text"), F.col("row"), window, context.broadcast(bitmap_of(ids, "id")))
+    around = rows.select("row", F.explode(found).alias("s"))
+    # There is at most one such entry for every CROWDED places of the corpus.
+    crowded = stored(several.filter(F.col("kinds") > CROWDED).select("leading"))
+    few = around if crowded.isEmpty() else around.join(F.broadcast(crowded), F.col("s.leading") == F.col("leading"), "left_anti")
     ordered = (
-        around("few")
-        .select("row", "s.*", F.xxhash64(F.substring("s.suffix", 1, LEADING_BYTES)).alias("leading"))
-        .repartitionByRange("leading")
-        .sortWithinPartitions("leading", "suffix")
+        few.select("row", "s.*")
+        .repartitionByRange(F.substring("suffix", 1, LEADING_BYTES))
+        .sortWithinPartitions("suffix")
     )
     partly = ordered.mapInArrow(_compare(window), "row long, begin long, end long")
-    if not wanted.filter(F.size("many") > 0).isEmpty():
-        partly = partly.union(_counted(around("many"), window))
+    if not crowded.isEmpty():
+        many = around.join(F.broadcast(crowded), F.col("s.leading") == F.col("leading"), "left_semi")
+        partly = partly.union(_counted(many, window))
 
     spans = whole.union(partly).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     removed = stored(spans.select("row", _merge(F.col("spans")).alias("removed")))
