@@ -1,8 +1,9 @@
 r"""Phrases whose words belong together, mined exactly by Toivonen's method.
 
-A sample proposes the phrases that are probably frequent.  One pass over all texts
-then counts these and their negative border: the phrases of which every shorter
-part was proposed.  A frequent phrase that the sample missed lies on the border,
+A sample proposes the phrases that are probably frequent.  All texts are then
+searched for these and their negative border: the phrases of which every shorter
+part was proposed.  Hashes are counted first, which bounds the number of each, and
+then exactly the phrases that can be frequent.  A frequent phrase that the sample missed lies on the border,
 so it is found, and what only it makes possible is counted in a further pass, until
 nothing frequent is missing.  The sample decides how much work there is, never the
 result.
@@ -16,6 +17,7 @@ Words are told apart by 64-bit hashes of themselves and their language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.llm.arrow_text import BLOCK_BYTES, byte_view, mix, word_hashes, word_table
+from creatorlens.llm.arrow_text import byte_view, mix, word_hashes, word_table
 from creatorlens.llm.bitmap import bitmap_of, is_member
 from creatorlens.llm.storage import stored
 
@@ -37,8 +39,8 @@ _LOWER = word_table(b"\0")
 _ENDS = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
 #: Share of the texts in the sample, and how often a phrase must occur there.
 SAMPLE_SHARE, SAMPLE_COUNT = 0.125, 2
-#: Phrases that a task gathers before it adds up equal ones and hands them on.
-_GATHERED = 1 << 19
+#: Bytes that a task reads at once, and phrases that it gathers before it adds up equal ones.
+_BLOCK, _GATHERED = 1 << 18, 1 << 18
 _IDS = [f"w{k}" for k in range(LONGEST)]
 
 
@@ -46,7 +48,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of about a block that end where a piece or a text does."""
     at, n = 0, len(data)
     while at < n:
-        end = min(at + BLOCK_BYTES, n)
+        end = min(at + _BLOCK, n)
         while end < n:
             row = int(offsets[np.searchsorted(offsets, end, "right") - 1])
             ends = np.flatnonzero(_ENDS[data[max(at, end - 4096) : end]])
@@ -136,42 +138,76 @@ def _eligible(ids: np.ndarray, piece: np.ndarray, words: np.ndarray, known: np.n
         part = counted & is_member(known, phrase)
 
 
-def _added_up(rows: list[np.ndarray], phrases: list[np.ndarray]) -> pa.RecordBatch:
-    words = np.concatenate(rows, axis=1)
-    _, first, counts = np.unique(np.concatenate(phrases), return_index=True, return_counts=True)
-    columns = [pa.array(words[k][first].view(np.int64)) for k in range(LONGEST)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*_IDS, "n"])
+@dataclass(frozen=True)
+class Proposal:
+    """Which phrases a pass counts, as bitmaps that all tasks hold.
 
-
-def count_phrases(
-    texts: DataFrame, words: Broadcast, known: Broadcast, before: Broadcast | None = None, longest: int = LONGEST
-) -> DataFrame:
-    """Occurrences of every phrase whose words are in ``words`` and whose shorter parts are in ``known``.
-
-    Those that were so with ``before`` in place of ``known`` are left out.  A phrase
-    is given by the ids of its words, 0 for none.
+    Those of ``words`` whose shorter parts are all ``known``, but not the ones of
+    which that was so ``before``.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, phrases, held = [], [], 0
+    longest: int
+    words: Broadcast
+    known: Broadcast
+    before: Broadcast | None = None
+
+    def found(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Length, ids and places of the counted phrases in each block, with its words."""
         for batch in batches:
             for ids, piece, *_ in _words(batch):
-                done = before and _eligible(ids, piece, words.value, before.value, longest)
-                for k, phrase, counted in _eligible(ids, piece, words.value, known.value, longest):
-                    if done:
-                        counted = counted & ~next(done)[2]
-                    at = np.flatnonzero(counted)
-                    row = np.zeros((LONGEST, len(at)), np.uint64)
-                    for j in range(k):
-                        row[j] = ids[at + j]
-                    rows.append(row)
-                    phrases.append(phrase[at])
-                    held += len(at)
-                if held > _GATHERED:
-                    yield _added_up(rows, phrases)
-                    rows, phrases, held = [], [], 0
+                done = self.before and _eligible(ids, piece, self.words.value, self.before.value, self.longest)
+                for k, phrase, counted in _eligible(ids, piece, self.words.value, self.known.value, self.longest):
+                    at = np.flatnonzero(counted & ~next(done)[2] if done else counted)
+                    yield k, phrase[at], at, ids
+
+
+def bound_counts(texts: DataFrame, proposal: Proposal) -> DataFrame:
+    """How often each phrase id occurs; never less than any phrase with that id."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def added_up() -> pa.RecordBatch:
+            distinct, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+
+        for _, phrase, _, _ in proposal.found(batches):
+            held.append(phrase)
+            if sum(map(len, held)) > 4 * _GATHERED:
+                yield added_up()
         if held:
-            yield _added_up(rows, phrases)
+            yield added_up()
+
+    return texts.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+
+
+def count_phrases(texts: DataFrame, proposal: Proposal, wanted: Broadcast) -> DataFrame:
+    """Exact occurrences of the proposed phrases whose ids are in ``wanted``.
+
+    A phrase is given by the ids of its words, 0 for none.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def added_up() -> pa.RecordBatch:
+            rows = np.concatenate(held)
+            held.clear()
+            rows = rows[np.lexsort(rows.T)]
+            first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
+            columns = [pa.array(rows[first, k].view(np.int64)) for k in range(LONGEST)]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(np.append(first, len(rows))))], [*_IDS, "n"])
+
+        for k, phrase, at, ids in proposal.found(batches):
+            at = at[is_member(wanted.value, phrase)]
+            rows = np.zeros((len(at), LONGEST), np.uint64)
+            rows[:, :k] = ids[at[:, None] + np.arange(k)]
+            held.append(rows)
+            if sum(map(len, held)) > _GATHERED:
+                yield added_up()
+        if sum(map(len, held)):
+            yield added_up()
 
     found = texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*_IDS, "n"]))
     return found.groupBy(*_IDS).agg(F.sum("n").alias("n"))
@@ -193,22 +229,29 @@ def _phrase_ids(phrases: DataFrame) -> DataFrame:
 
 def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, longest: int, share: float) -> DataFrame:
     """All phrases of 2 to ``longest`` words that occur at least ``least`` times, counted exactly."""
-    context = texts.sparkSession.sparkContext
-    frequent = context.broadcast(bitmap_of(words, "w0"))
-    everything = context.broadcast(np.full(1, np.iinfo(np.uint64).max, np.uint64))
-    sampled = count_phrases(texts.sample(share, seed=7), frequent, everything, longest=longest - 1)
-    proposed = bitmap_of(_phrase_ids(sampled.filter(F.col("n") >= SAMPLE_COUNT)), "phrase")
-    before, found = None, []
+    share_with = texts.sparkSession.sparkContext.broadcast
+    frequent = share_with(bitmap_of(words, "w0"))
+    everything = share_with(np.full(1, np.iinfo(np.uint64).max, np.uint64))
+
+    def ids_from(counted: DataFrame, times: int) -> np.ndarray:
+        return bitmap_of(counted.filter(F.col("n") >= times), "phrase")
+
+    sampled = Proposal(longest - 1, frequent, everything)
+    proposed = ids_from(bound_counts(texts.sample(share, seed=7), sampled), SAMPLE_COUNT)
+    proposal, found = Proposal(longest, frequent, share_with(proposed)), []
+    wanted = share_with(ids_from(bound_counts(texts, proposal), least))
     while True:
-        known = context.broadcast(proposed)
-        counted = count_phrases(texts, frequent, known, before, longest).filter(F.col("n") >= least)
+        counted = count_phrases(texts, proposal, wanted).filter(F.col("n") >= least)
         found.append(stored(_phrase_ids(counted)))
         # Frequent phrases that were not proposed; what contains them is not counted yet.
         extendable = found[-1].filter(F.col(_IDS[longest - 1]) == 0)
         border = bitmap_of(extendable, "phrase") & ~proposed
         if not border.any():
             return reduce(DataFrame.unionByName, found)
-        before, proposed = known, proposed | border
+        proposed |= border
+        proposal = Proposal(longest, frequent, share_with(proposed), before=proposal.known)
+        # What is left to count is little, so it needs no bound.
+        wanted = everything
 
 
 def collocations(
