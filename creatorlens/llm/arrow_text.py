@@ -93,14 +93,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(pow(_BASE, -1, 1 << 64))
 
 
-#: Longer words are hashed one by one: sums modulo 2**64 repeat for some long patterns.
-SUMMED_BYTES = 64
+#: Longer words are to be hashed one by one: sums modulo 2**64 repeat for some long patterns.
+SUMMED = 64
 
 
 class RunHashes:
     """Hashes of any runs within a sequence of 64-bit codes, wherever they start.
 
-    Runs of over ``SUMMED_BYTES`` codes that alternate in certain patterns can have
+    Runs of over ``SUMMED`` codes that alternate in certain patterns can have
     the same hash, however unlike they are.
     """
 
@@ -128,7 +128,7 @@ def _hash_words(data: np.ndarray, table: np.ndarray, firsts: np.ndarray):
     ends[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     hashes = RunHashes(byte_codes()[b]).of(starts, ends)
-    for k in np.flatnonzero(ends - starts > SUMMED_BYTES).tolist():
+    for k in np.flatnonzero(ends - starts > SUMMED).tolist():
         hashes[k] = xxhash.xxh3_64_intdigest(b[starts[k] : ends[k]].tobytes())
     return hashes, starts, ends
 

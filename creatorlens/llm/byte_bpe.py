@@ -20,10 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.llm.arrow_text import RunHashes, mix
+from creatorlens.llm.arrow_text import SUMMED, RunHashes, mix
+from creatorlens.llm.storage import stored
 
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = (
@@ -110,6 +112,8 @@ class _Encoder:
         """All ids of a text, given as characters and code points, and how many each pre-token has."""
         ends = np.append(starts[1:], len(codes))
         hashes = RunHashes(mix(codes.astype(np.uint64) + np.uint64(1))).of(starts, ends)
+        for k in np.flatnonzero(ends - starts > SUMMED).tolist():
+            hashes[k] = xxhash.xxh3_64_intdigest(codes[starts[k] : ends[k]].tobytes())
         distinct, first, index = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.known = {}
@@ -117,7 +121,8 @@ class _Encoder:
         for h, a, b in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True):
             found = known.get(h)
             if found is None:
-                found = known[h] = array("i", self.bpe.encode_ordinary(text[a:b])).tobytes()
+                # One match of the pattern is one piece, so it needs no splitting again.
+                found = known[h] = array("i", self.bpe._encode_single_piece(text[a:b])).tobytes()
             ids.append(found)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         values = np.frombuffer(b"".join(ids), np.int32)
@@ -247,7 +252,8 @@ def encode_texts(
     short = docs.filter(~is_long).withColumn(output, encode_pieces(F.col(text), path))
 
     row, part = "__row", "__part"
-    long = docs.filter(is_long).select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias(row))
+    # Stored, so that all readers see the same numbers.
+    long = stored(docs.filter(is_long).select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias(row)))
     chunks = long.select(
         row,
         F.posexplode(_chunks(F.col(f"doc.`{text}`"), chunk_chars, overlap_chars)).alias(part, "chunk"),

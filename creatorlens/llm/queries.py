@@ -19,6 +19,7 @@ from creatorlens.llm.hidden_markov import score_texts
 from creatorlens.llm.html_text import extract_text
 from creatorlens.llm.jaccard_join import similar_documents
 from creatorlens.llm.language_id import fit_language_model, predict_language
+from creatorlens.llm.storage import small_batches
 from creatorlens.llm.suffix_dedup import remove_repeats
 from creatorlens.sources.tables import read_table
 
@@ -28,6 +29,11 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    small_batches(spark)
+    return read_table(spark, root, "documents")
+
+
 def language_id(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is not learnt from."""
     docs = read_table(spark, root, "documents")
@@ -44,7 +50,7 @@ def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids, and of the text that they decode to."""
-    docs = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"))
+    docs = encode_texts(_documents(spark, root).select("doc_id", "text"))
     return docs.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -86,7 +92,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte strings found elsewhere too."""
-    found = remove_repeats(read_table(spark, root, "documents"))
+    found = remove_repeats(_documents(spark, root))
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.begin)
     return found.select(
         "doc_id",
@@ -99,12 +105,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words most belong together."""
-    return collocations(read_table(spark, root, "documents"))
+    return collocations(_documents(spark, root))
 
 
 def fill_in_middles(spark: SparkSession, root: str) -> DataFrame:
     """Every document rearranged to fill in its middle, as digests of the output and of the text restored."""
-    docs = fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    docs = fill_in_middle(_documents(spark, root).select("doc_id", "text"))
     return docs.select(
         "doc_id",
         "n",
@@ -118,7 +124,7 @@ def fill_in_middles(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data or terms that would reveal some."""
-    found = find_personal_data(read_table(spark, root, "documents"), keep=["doc_id"])
+    found = find_personal_data(_documents(spark, root), keep=["doc_id"])
     base = F.filter("spans", lambda s: s.kind.isin(*KINDS))
 
     def of_kind(kind: str) -> Column:

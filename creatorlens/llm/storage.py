@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.session import ensure_checkpoint_dir
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Texts that a Python worker receives at once.
+TEXTS_AT_ONCE = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python workers in batches of at most ``TEXTS_AT_ONCE``.
+
+    The usual 10,000 rows suit numbers; as whole texts they fill tens of megabytes
+    in the executor and again in each of its workers.  A smaller setting stays.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= TEXTS_AT_ONCE:
+        spark.conf.set(_BATCH_ROWS, TEXTS_AT_ONCE)
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """``frame`` computed once and kept in the session's shared checkpoint folder.

@@ -45,3 +45,12 @@ def test_longest_match_and_its_place(spark, documents):
 def test_empty_benchmark(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert contamination(benchmark_matches(documents(["a", None]), benchmark)).filter("contaminated").count() == 0
+
+
+def test_unlike_long_words_do_not_match(spark, documents):
+    one, two = "a", "b"
+    for _ in range(10):
+        one, two = one + two, two + one
+    benchmark = spark.createDataFrame([(1, one)], "item_id long, text string")
+    found = contamination(benchmark_matches(documents([one, two]), benchmark)).orderBy("doc_id").collect()
+    assert [r.n_hit for r in found] == [1, 0]
