@@ -1,7 +1,7 @@
 """Whole-batch text work on Arrow columns: byte views, blocks and word hashes.
 
 Spark hands a Python task its text as Arrow batches.  The helpers here look at
-the batch's UTF-8 bytes in place and work on blocks of about a million bytes,
+the batch's UTF-8 bytes in place and work on blocks of a quarter of a million bytes,
 so the memory of a task does not grow with the number of documents.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 

@@ -28,7 +28,7 @@ from creatorlens.llm.storage import stored
 #: Sets that are sent to all tasks by id; more of them are joined by a shuffle.
 BROADCAST_SETS = 1 << 20
 #: Shingles in a group of sets that is opened at once, and words compared in one step.
-GROUP_SHINGLES, COMPARED_WORDS = 1 << 19, 1 << 21
+GROUP_SHINGLES, COMPARED_WORDS = 1 << 17, 1 << 20
 
 
 def _common_least(size, percent: int):

@@ -19,7 +19,7 @@ from creatorlens.llm.hidden_markov import score_texts
 from creatorlens.llm.html_text import extract_text
 from creatorlens.llm.jaccard_join import similar_documents
 from creatorlens.llm.language_id import fit_language_model, predict_language
-from creatorlens.llm.storage import small_batches
+from creatorlens.llm.storage import suit_texts
 from creatorlens.llm.suffix_dedup import remove_repeats
 from creatorlens.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def _fold(key: str, folds: int) -> Column:
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    small_batches(spark)
+    suit_texts(spark)
     return read_table(spark, root, "documents")
 
 

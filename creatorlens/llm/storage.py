@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.session import ensure_checkpoint_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Texts that a Python worker receives at once.
 TEXTS_AT_ONCE = 1000
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Let Spark hand texts to Python workers in batches of at most ``TEXTS_AT_ONCE``.
+def suit_texts(spark: SparkSession) -> None:
+    """Settings of the session that jobs over whole texts need.
 
-    The usual 10,000 rows suit numbers; as whole texts they fill tens of megabytes
-    in the executor and again in each of its workers.  A smaller setting stays.
+    Python workers receive at most ``TEXTS_AT_ONCE`` texts in a batch: the usual
+    10,000 rows suit numbers, but as texts fill tens of megabytes in the executor
+    and again in each of its workers.  A smaller setting stays.  Spark deletes the
+    shuffle files of a query when it has ended, since steps hand on stored tables.
     """
     if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= TEXTS_AT_ONCE:
         spark.conf.set(_BATCH_ROWS, TEXTS_AT_ONCE)
+    spark.conf.set(_CLEAN_UP, True)
 
 
 def stored(frame: DataFrame) -> DataFrame:
