@@ -25,7 +25,7 @@ def duration_seconds(text) -> Column:
         return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("decimal(30,0)"))
 
     seconds = part(1) * 3600 + part(2) * 60 + part(3)
-    return F.when(t.isNotNull(), F.coalesce(seconds.try_cast("bigint"), F.lit(0).cast("bigint")))
+    return F.coalesce(seconds.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def content_format(title, duration_sec, rules: C.Rules | None = None) -> Column:

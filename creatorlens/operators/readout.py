@@ -210,3 +210,42 @@ def readout_summary(analytics: DataFrame, scorecard: DataFrame) -> DataFrame:
         tt.alias("tiktok_avg_cpe"),
         F.try_divide(yt, F.when(tt != 0, tt)).alias("cpe_gap_ratio"),
     )
+
+
+# -- next quarter's budget --------------------------------------------------------
+
+SMALL_TIERS = ("Nano", "Micro")
+
+
+def reallocation_plan(scorecard: DataFrame) -> DataFrame:
+    """Move the spend of rows to cut to the small TikTok creators to scale.
+
+    Every campaign keeps its own money.  Receivers share what is freed in
+    proportion to what they spend now; in a campaign without one nothing moves.
+    Engagements are expected to follow the spend.
+    """
+    rec, spend = F.col("recommendation"), F.col("total_spend")
+    small = (F.col("platform") == C.TIKTOK) & F.col("tier").isin(*SMALL_TIERS)
+    receives = (rec == "Scale") & small & (spend > 0)
+    cut = rec == "Cut"
+    money = scorecard.groupBy("campaign").agg(
+        F.coalesce(F.sum(F.when(cut, spend)), F.lit(0.0)).alias("_freed"),
+        F.sum(F.when(receives, spend)).alias("_receiving"),
+    )
+    moves = F.col("_receiving").isNotNull()
+    planned = (
+        F.when(cut & moves, F.lit(0.0))
+        .when(receives, spend + F.col("_freed") * spend / F.col("_receiving"))
+        .otherwise(spend)
+    )
+    engagements = F.col("total_engagements").cast("double")
+    return scorecard.join(money, "campaign").select(
+        "creator_handle",
+        "platform",
+        "tier",
+        "campaign",
+        "recommendation",
+        spend.alias("current_spend"),
+        planned.alias("planned_spend"),
+        F.when(spend == 0, engagements).otherwise(engagements * planned / spend).alias("expected_engagements"),
+    )

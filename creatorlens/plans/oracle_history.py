@@ -143,7 +143,29 @@ FROM analytics GROUP BY CUBE ("""
     + "))\nSELECT * FROM g"
 )
 
+REALLOCATION_PLAN_SQL = with_analytics(
+    _scorecard_body(0.15)
+    + """,
+marked AS (
+  SELECT *, recommendation = 'Scale' AND platform = 'TikTok' AND tier IN ('Nano', 'Micro') AND total_spend > 0 AS gets
+  FROM scorecard),
+shared AS (
+  SELECT *, coalesce(sum(total_spend) FILTER (recommendation = 'Cut') OVER c, 0) AS freed,
+    sum(total_spend) FILTER (gets) OVER c AS receiving
+  FROM marked WINDOW c AS (PARTITION BY campaign)),
+planned AS (
+  SELECT *, CASE WHEN receiving IS NULL THEN total_spend WHEN recommendation = 'Cut' THEN 0
+                 WHEN gets THEN total_spend + freed * total_spend / receiving ELSE total_spend END AS plan
+  FROM shared)
+SELECT creator_handle, platform, tier, campaign, recommendation, total_spend AS current_spend,
+  plan AS planned_spend,
+  CASE WHEN total_spend = 0 THEN CAST(total_engagements AS DOUBLE)
+       ELSE total_engagements * plan / total_spend END AS expected_engagements
+FROM planned"""
+)
+
 HISTORY_SQL = {
+    "reallocation_plan": REALLOCATION_PLAN_SQL,
     "report_cube": REPORT_CUBE_SQL,
     "analytics_from_files": BUILD_ANALYTICS_SQL,
     "cross_platform_sequencing": CROSS_PLATFORM_SEQUENCING_SQL,

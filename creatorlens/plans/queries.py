@@ -374,6 +374,11 @@ def budget_reallocation(spark, root):
     return readout.budget_reallocation(scoring.creator_scorecard(analytics(spark, root)))
 
 
+def reallocation_plan(spark, root):
+    """Planned spend of every creator when the money of those to cut moves on."""
+    return readout.reallocation_plan(scoring.creator_scorecard(analytics(spark, root)))
+
+
 def cpe_gap(spark, root):
     return readout.cpe_gap(scoring.creator_scorecard(analytics(spark, root)))
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from creatorlens.operators import statistics
+from creatorlens.operators.readout import reallocation_plan
 from helpers import analytics, post
 
 
@@ -81,3 +82,14 @@ def test_phase_without_rows_before_the_campaign_has_no_row(spark):
     rows = spark.createDataFrame([("TikTok", "a", 0.1)], "platform string, creator_handle string, engagement_rate double")
     rows = rows.selectExpr("*", "DATE'2025-04-01' AS published_date")
     assert statistics.phase_change_confidence(rows).collect() == []
+
+
+def test_freed_money_stays_in_its_campaign(spark):
+    card = spark.createDataFrame(
+        [("a", "TikTok", "Nano", "x", "Scale", 100.0, 10), ("b", "TikTok", "Micro", "x", "Scale", 200.0, 10),
+         ("c", "YouTube", "Mid", "x", "Cut", 300.0, 9), ("d", "TikTok", "Nano", "x", "Scale", 0.0, 4),
+         ("e", "TikTok", "Mid", "y", "Scale", 50.0, 5), ("f", "TikTok", "Nano", "y", "Cut", 70.0, 7)],
+        "creator_handle string, platform string, tier string, campaign string, recommendation string, total_spend double, total_engagements long",
+    )
+    got = {r.creator_handle: (r.planned_spend, r.expected_engagements) for r in reallocation_plan(card).collect()}
+    assert got == {"a": (200, 20), "b": (400, 20), "c": (0, 0), "d": (0, 4), "e": (50, 5), "f": (70, 7)}
