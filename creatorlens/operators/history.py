@@ -139,3 +139,28 @@ def _rank(recommendation: Column) -> Column:
     for label, k in _RANKS.items():
         rank = F.when(recommendation == label, k).otherwise(rank)
     return rank
+
+
+ALERT_KEY = ["creator_handle", "platform", "period_month"]
+
+
+def alert_log(shown: DataFrame) -> DataFrame:
+    """Each alert once, with the first snapshot that shows it and its values there.
+
+    ``shown`` has the alerts of every snapshot; a snapshot without any has one
+    row that is no alert (``alert`` false), so that it counts as the newest.
+    """
+    # One row per platform.
+    newest = shown.groupBy("platform").agg(F.max("snapshot_name").alias("newest"))
+    values = ["current_er", "prior_er", "er_pct_change"]
+    alerts = shown.where("alert").groupBy(*ALERT_KEY).agg(
+        F.min("snapshot_name").alias("first_snapshot"),
+        F.min_by(F.struct(*values), "snapshot_name").alias("first"),
+        F.max("snapshot_name").alias("last_snapshot"),
+    )
+    return alerts.join(F.broadcast(newest), "platform").select(
+        *ALERT_KEY,
+        "first_snapshot",
+        *[f"first.{v}" for v in values],
+        (F.col("last_snapshot") == F.col("newest")).alias("still_shown"),
+    )

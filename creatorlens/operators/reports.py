@@ -286,16 +286,17 @@ def campaign_phases(analytics: DataFrame, rules: C.Rules = C.DEFAULT) -> DataFra
 
 # -- alerts -------------------------------------------------------------------
 
-def engagement_alerts(
-    analytics: DataFrame, rules: C.Rules = C.DEFAULT, markers: bool = False
+def monthly_changes(
+    analytics: DataFrame, rules: C.Rules = C.DEFAULT, markers: bool = False, by: tuple = ()
 ) -> DataFrame:
     """Monthly ER per creator and platform against the previous active month.
 
     The previous month is the previous group row (gaps are not filled), so
     the window runs over monthly aggregates only.  Rows without a prior
-    value are dropped.  Status compares unrounded means.
+    value are dropped.  Status compares unrounded means.  With ``by`` the rows
+    of each value of those columns are taken by themselves.
     """
-    keys = ["creator_handle", "platform"]
+    keys = [*by, "creator_handle", "platform"]
     monthly = analytics.groupBy(*keys, "period_month").agg(
         exact_mean("engagement_rate").alias("_cur")
     )
@@ -327,14 +328,20 @@ def engagement_alerts(
             status,
         )
     return m.select(
-        "creator_handle",
-        "platform",
+        *keys,
         "period_month",
         round_to("_cur", 5).alias("current_er"),
         round_to("_prev", 5).alias("prior_er"),
         change.alias("er_pct_change"),
         status.alias("alert_status"),
-    ).orderBy(
+    )
+
+
+def engagement_alerts(
+    analytics: DataFrame, rules: C.Rules = C.DEFAULT, markers: bool = False
+) -> DataFrame:
+    """The monthly changes of every creator's ER, the greatest fall first."""
+    return monthly_changes(analytics, rules, markers).orderBy(
         F.col("er_pct_change").asc_nulls_first(),
         *[F.col(k).asc_nulls_first() for k in ("creator_handle", "platform", "period_month")],
     )

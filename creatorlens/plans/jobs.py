@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
-from ..operators import readout, reports, scoring
+from ..operators import history, readout, reports, scoring
 from ..operators.upsert import (
     POST_KEY,
     UPSERT_COLUMNS,
@@ -314,6 +314,29 @@ def _snapshot_states(platform: str, raw: DataFrame) -> DataFrame:
     )
 
 
+def _pending_snapshots(
+    spark: SparkSession, youtube_raw: DataFrame, tiktok_raw: DataFrame, record: str
+) -> tuple[DataFrame, set]:
+    """The state of every snapshot, and platform and name of those that ``record`` lacks."""
+    found = _snapshot_states(C.YOUTUBE, youtube_raw).unionByName(_snapshot_states(C.TIKTOK, tiktok_raw))
+    # One entry per snapshot: a handful of names per platform, not data rows.
+    states = {tuple(r) for r in found.collect()}
+    if not states:
+        raise snapshots.NoSnapshotError("no snapshot to read")
+    known = {tuple(r) for r in spark.read.parquet(record).collect()} if sinks.committed(spark, record) else set()
+    return spark.createDataFrame(sorted(states), found.schema).coalesce(1), {s[:2] for s in states - known}
+
+
+def _rows_of(pending: set, youtube_raw: DataFrame, tiktok_raw: DataFrame, rules: C.Rules) -> DataFrame:
+    """The normalized rows of the pending snapshots."""
+    youtube, tiktok = ([name for p, name in pending if p == platform] for platform in (C.YOUTUBE, C.TIKTOK))
+    return all_snapshots(
+        youtube_raw.where(F.col("snapshot_name").isin(youtube)),
+        tiktok_raw.where(F.col("snapshot_name").isin(tiktok)),
+        rules,
+    )
+
+
 def run_analytics_upsert(
     spark: SparkSession,
     youtube_raw: DataFrame,
@@ -329,22 +352,59 @@ def run_analytics_upsert(
     changes nothing and an older snapshot arriving late never replaces a newer
     row.  The record is written last: a run stopped before it merges again.
     """
-    found = _snapshot_states(C.YOUTUBE, youtube_raw).unionByName(_snapshot_states(C.TIKTOK, tiktok_raw))
-    # One entry per snapshot: a handful of names per platform, not data rows.
-    states = {tuple(r) for r in found.collect()}
-    if not states:
-        raise snapshots.NoSnapshotError("no snapshot to merge")
     record = _out(table_dir, "merged")
-    merged = {tuple(r) for r in spark.read.parquet(record).collect()} if sinks.committed(spark, record) else set()
-    pending = {(platform, name) for platform, name, *_ in states - merged}
+    states, pending = _pending_snapshots(spark, youtube_raw, tiktok_raw, record)
     if pending:
-        yt_new, tt_new = ([name for p, name in pending if p == platform] for platform in (C.YOUTUBE, C.TIKTOK))
-        rows = all_snapshots(
-            youtube_raw.where(F.col("snapshot_name").isin(yt_new)),
-            tiktok_raw.where(F.col("snapshot_name").isin(tt_new)),
-            rules,
-        )
+        rows = _rows_of(pending, youtube_raw, tiktok_raw, rules)
         keyed.merge_keyed(rows.select(*UPSERT_COLUMNS), table_dir, POST_KEY, newest_per_post)
-        entries = spark.createDataFrame(sorted(states), "platform string, snapshot_name string, row_count long, content string")
-        sinks.write_table(entries.coalesce(1), record)
+        sinks.write_table(states, record)
     return keyed.read_keyed(spark, table_dir).select(*UPSERT_COLUMNS)
+
+
+# -- Alert log ----------------------------------------------------------------------
+
+# Stated when reading, so that no snapshot name is taken for a date or number.
+_SHOWN = (
+    "creator_handle string, period_month string, current_er double, prior_er double, "
+    "er_pct_change double, alert boolean, platform string, snapshot_name string"
+)
+
+
+def run_alert_log(
+    spark: SparkSession,
+    youtube_raw: DataFrame,
+    tiktok_raw: DataFrame,
+    log_dir: str,
+    rules: C.Rules = C.DEFAULT,
+) -> DataFrame:
+    """Log the large drops in engagement that new and changed snapshots show.
+
+    ``log_dir/shown`` holds the alerts of each snapshot, ``log_dir/read`` the state
+    of those read, and each run with new snapshots writes the alerts that no run
+    reported before to ``log_dir/notices/<number>``.  The record of what was read is
+    written last: a run stopped before it reads those snapshots again and reports
+    what it had not yet.
+    """
+    record, shown_dir, notices = (_out(log_dir, name) for name in ("read", "shown", "notices"))
+    states, pending = _pending_snapshots(spark, youtube_raw, tiktok_raw, record)
+    if pending:
+        rows = _rows_of(pending, youtube_raw, tiktok_raw, rules)
+        changes = reports.monthly_changes(rows, rules, by=(snapshots.SNAPSHOT,))
+        alerts = changes.where(F.col("alert_status") == C.ALERT_DECLINING)
+        names = spark.createDataFrame(sorted(pending), "platform string, snapshot_name string")
+        # Every snapshot gets at least one row, which replaces those it had.
+        found = names.join(alerts, ["platform", "snapshot_name"], "left")
+        found = found.withColumn("alert", F.col("alert_status").isNotNull()).drop("alert_status")
+        writer = found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("platform", "snapshot_name").parquet(shown_dir)
+    log = history.alert_log(spark.read.schema(_SHOWN).parquet(shown_dir))
+    if pending:
+        reported = [f"{notices}/{k}" for k in sinks.list_dirs(spark, notices) if sinks.committed(spark, f"{notices}/{k}")]
+        new = log
+        if reported:
+            old = spark.read.parquet(*reported)
+            same = [log[k].eqNullSafe(old[k]) for k in history.ALERT_KEY]
+            new = log.join(old, reduce(Column.__and__, same), "left_anti")
+        sinks.write_table(new, f"{notices}/{len(reported)}")
+        sinks.write_table(states, record)
+    return log

@@ -164,7 +164,24 @@ SELECT creator_handle, platform, tier, campaign, recommendation, total_spend AS
 FROM planned"""
 )
 
+ALERT_LOG_SQL = (
+    "WITH "
+    + ANALYTICS_UPSERT_BODY
+    + """,
+m AS (SELECT snapshot_name, creator_handle, platform, period_month, avg(engagement_rate) AS cur
+      FROM allrows GROUP BY ALL),
+l AS (SELECT *, lag(cur) OVER (PARTITION BY snapshot_name, creator_handle, platform
+                               ORDER BY period_month NULLS FIRST) AS prev FROM m),
+a AS (SELECT *, min(snapshot_name) OVER k AS first_snapshot, max(snapshot_name) OVER k AS last_snapshot
+      FROM l WHERE cur < prev * 0.80 WINDOW k AS (PARTITION BY creator_handle, platform, period_month))
+SELECT creator_handle, platform, period_month, first_snapshot, round(cur, 5) AS current_er,
+  round(prev, 5) AS prior_er, CASE WHEN prev <> 0 THEN round(100 * (cur - prev) / prev, 1) END AS er_pct_change,
+  last_snapshot = (SELECT max(snapshot_name) FROM allrows n WHERE n.platform = a.platform) AS still_shown
+FROM a WHERE snapshot_name = first_snapshot"""
+)
+
 HISTORY_SQL = {
+    "alert_log": ALERT_LOG_SQL,
     "reallocation_plan": REALLOCATION_PLAN_SQL,
     "report_cube": REPORT_CUBE_SQL,
     "analytics_from_files": BUILD_ANALYTICS_SQL,

@@ -9,11 +9,25 @@ write under a fresh folder inside the session's checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators import activity, history, ingest, normalize, readout, reports, scoring, statistics, upsert
+from ..operators import (
+    activity,
+    forecast,
+    history,
+    ingest,
+    normalize,
+    readout,
+    reports,
+    scoring,
+    statistics,
+    titles,
+    upsert,
+)
 from ..schemas import YOUTUBE_RAW as YOUTUBE_RAW_SCHEMA
 from ..session import new_work_dir
 from ..sources import snapshot_files, snapshots
@@ -230,6 +244,34 @@ def week_old_results(spark, root):
     return history.results_at_age(rows, _t(spark, root, API_LANDING))
 
 
+def title_copies(spark, root):
+    """YouTube posts whose title nearly repeats another creator's earlier one, with its source."""
+    out = new_work_dir(spark, "title_copies")
+    columns = ["platform", "video_id", "creator_handle", "title", "published_date"]
+    posts = _newest_posts(spark, root, columns).where(F.col("platform") == C.YOUTUBE)
+    return titles.title_copies(jobs.materialize(spark, posts, f"{out}/posts"))
+
+
+def expected_views(spark, root, cut_off: dt.date = dt.date(2025, 3, 1)):
+    """Views to expect of each post from ``cut_off`` on, learned from the posts before."""
+    out = new_work_dir(spark, "expected_views")
+    posts = jobs.materialize(spark, _newest_posts(spark, root, forecast.FORECAST_COLUMNS), f"{out}/posts")
+    return forecast.expected_views(posts, cut_off)
+
+
+def alert_log(spark, root, work_dir: str | None = None):
+    """Every large drop in engagement once, with the snapshot that first showed it.
+
+    Give the same ``work_dir`` again to read only new snapshots and report only new drops.
+    """
+    return jobs.run_alert_log(
+        spark,
+        _t(spark, root, YOUTUBE_RAW),
+        _t(spark, root, TIKTOK_RAW),
+        work_dir or new_work_dir(spark, "alert_log"),
+    )
+
+
 # -- creators --------------------------------------------------------------------------
 
 def creator_rollup(spark, root):
