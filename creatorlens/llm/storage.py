@@ -8,20 +8,24 @@ from creatorlens.session import ensure_checkpoint_dir
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Texts that a Python worker receives at once.
-TEXTS_AT_ONCE = 1000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Texts, and bytes, that a Python worker receives at once.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 1000, 4 << 20
 
 
 def suit_texts(spark: SparkSession) -> None:
     """Settings of the session that jobs over whole texts need.
 
-    Python workers receive at most ``TEXTS_AT_ONCE`` texts in a batch: the usual
-    10,000 rows suit numbers, but as texts fill tens of megabytes in the executor
-    and again in each of its workers.  A smaller setting stays.  Spark deletes the
-    shuffle files of a query when it has ended, since steps hand on stored tables.
+    Python workers receive at most ``TEXTS_AT_ONCE`` texts in a batch, and no more
+    once it holds ``BYTES_AT_ONCE``: the usual 10,000 rows suit numbers, but as
+    texts or groups of them fill tens of megabytes in the executor and again in
+    each of its workers.  Smaller settings stay.  Spark deletes the shuffle files
+    of a query when it has ended, since steps hand on stored tables.
     """
     if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= TEXTS_AT_ONCE:
         spark.conf.set(_BATCH_ROWS, TEXTS_AT_ONCE)
+    if spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_BATCH_BYTES)) > BYTES_AT_ONCE:
+        spark.conf.set(_BATCH_BYTES, BYTES_AT_ONCE)
     spark.conf.set(_CLEAN_UP, True)
 
 
