@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from creatorlens.llm import jaccard_join
 from creatorlens.llm.jaccard_join import similar_documents
 
 
@@ -35,3 +36,30 @@ def test_components_match_brute_force(documents, seed, width, percent):
 
 def test_empty_table(documents):
     assert similar_documents(documents([])).count() == 0
+
+
+def test_common_passages_alone_bring_no_comparison(spark):
+    # Ten pairs of sets; all twenty share the last third of their shingles.
+    rows = []
+    for k in range(20):
+        own = [1000 * (k // 2) + x for x in range(60)] + [1000 * k + 500 + x for x in range(10)]
+        rows.append((k, 100, k, own + [-x for x in range(1, 31)]))
+    sets = spark.createDataFrame(rows, "set_id long, n_shingles long, group long, shingles array<long>")
+    near = {r.set_id: r.near for r in jaccard_join._neighbourhoods(sets, 85).collect()}
+    assert near == {k: k // 2 * 2 for k in range(20)}
+
+
+def test_large_neighbourhoods_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 400)
+    random.seed(3)
+    members = [sorted(random.sample(range(45), 40)) for _ in range(50)]
+    rows = [(k, len(m), k, m) for k, m in enumerate(members)]
+    sets = spark.createDataFrame(rows, "set_id long, n_shingles long, group long, shingles array<long>")
+    links = {(r.a, r.b) for r in jaccard_join._across_groups(sets, 85).collect()}
+    assert all(100 * len({*members[a]} & {*members[b]}) >= 85 * len({*members[a]} | {*members[b]}) for a, b in links)
+    texts = [" ".join(map(str, m)) for m in members]
+    group = list(range(50))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert {k: (40, g) for k, g in enumerate(group)} == expected(texts, 1, 85)
