@@ -41,6 +41,8 @@ _ENDS = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
 SAMPLE_SHARE, SAMPLE_COUNT = 0.125, 2
 #: Bytes that a task reads at once, and phrases that it gathers before it adds up equal ones.
 _BLOCK, _GATHERED = 1 << 18, 1 << 18
+#: Counted phrases that a task hands to Spark at once.
+_SENT = 1 << 16
 _IDS = [f"w{k}" for k in range(LONGEST)]
 
 
@@ -182,32 +184,57 @@ def bound_counts(texts: DataFrame, proposal: Proposal) -> DataFrame:
     return texts.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
 
 
+def _added_up(found: Iterator[np.ndarray], gathered: int = _GATHERED) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct rows and how often each occurs, told apart by all columns and sorted by the last.
+
+    Counts are carried on from one block to the next and only handed out early
+    when the distinct rows become too many to hold.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    fresh = 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        rows, n = (np.concatenate(part) for part in zip(*held, strict=True))
+        held.clear()
+        order = np.argsort(rows[:, -1])
+        rows = rows[order]
+        first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
+        return rows[first], np.add.reduceat(n[order], first)
+
+    for rows in found:
+        if not len(rows):
+            continue
+        held.append((rows, np.ones(len(rows), np.int64)))
+        fresh += len(rows)
+        if fresh > gathered:
+            held.append(merged())
+            fresh = 0
+            if len(held[0][0]) > 2 * gathered:
+                yield held.pop()
+    if held:
+        yield merged()
+
+
 def count_phrases(texts: DataFrame, proposal: Proposal, wanted: Broadcast) -> DataFrame:
     """Exact occurrences of the proposed phrases whose ids are in ``wanted``.
 
     A phrase is given by the ids of its words, 0 for none.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def added_up() -> pa.RecordBatch:
-            rows = np.concatenate(held)
-            held.clear()
-            rows = rows[np.lexsort(rows.T)]
-            first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
-            columns = [pa.array(rows[first, k].view(np.int64)) for k in range(LONGEST)]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(np.append(first, len(rows))))], [*_IDS, "n"])
-
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for k, phrase, at, ids in proposal.found(batches):
-            at = at[is_member(wanted.value, phrase)]
-            rows = np.zeros((len(at), LONGEST), np.uint64)
+            among = is_member(wanted.value, phrase)
+            at = at[among]
+            rows = np.zeros((len(at), LONGEST + 1), np.uint64)
             rows[:, :k] = ids[at[:, None] + np.arange(k)]
-            held.append(rows)
-            if sum(map(len, held)) > _GATHERED:
-                yield added_up()
-        if sum(map(len, held)):
-            yield added_up()
+            rows[:, -1] = phrase[among]
+            yield rows
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, n in _added_up(occurrences(batches)):
+            for k in range(0, len(n), _SENT):
+                columns = [pa.array(rows[k : k + _SENT, c].view(np.int64)) for c in range(LONGEST)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n[k : k + _SENT])], [*_IDS, "n"])
 
     found = texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*_IDS, "n"]))
     return found.groupBy(*_IDS).agg(F.sum("n").alias("n"))

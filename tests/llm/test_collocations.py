@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from creatorlens.llm.collocations import collocations
+from creatorlens.llm.collocations import _added_up, collocations
 
 
 def brute(docs, least, top, longest=4):
@@ -64,3 +65,20 @@ def test_shorter_phrases_only(documents):
 def test_tables_without_words(documents):
     for texts in ([], [None, "", " .,"]):
         assert collocations(documents(texts, lang=[None] * len(texts))).collect() == []
+
+
+def test_a_task_counts_a_phrase_once_however_many_blocks_it_is_in():
+    blocks = [np.array([[1, 2, 0, 0, 7], [3, 4, 5, 0, 9], [1, 2, 0, 0, 7]], np.uint64)] * 50
+    [(rows, n)] = _added_up(iter(blocks), gathered=4)
+    assert rows.tolist() == [[1, 2, 0, 0, 7], [3, 4, 5, 0, 9]] and n.tolist() == [100, 50]
+
+
+def test_counts_are_handed_out_when_too_many_to_hold():
+    blocks = np.arange(600, dtype=np.uint64).reshape(40, 3, 5)
+    parts = list(_added_up(iter([*blocks, *blocks]), gathered=4))
+    counts = Counter()
+    for rows, n in parts:
+        assert len(rows) <= 4 * 4
+        for row, times in zip(rows.tolist(), n.tolist()):
+            counts[tuple(row)] += times
+    assert len(counts) == 120 and set(counts.values()) == {2}
