@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from creatorlens.llm import jaccard_join
 from creatorlens.llm.jaccard_join import similar_documents
@@ -63,3 +64,10 @@ def test_large_neighbourhoods_are_compared_in_parts(spark, monkeypatch):
         low, high = sorted((group[a], group[b]))
         group = [low if g == high else g for g in group]
     assert {k: (40, g) for k, g in enumerate(group)} == expected(texts, 1, 85)
+
+
+def test_shingles_of_a_text_are_found_once(documents):
+    found = documents(["a b c", None]).select(jaccard_join._shingle_sets(F.col("text"), 2).alias("of"))
+    tokens = found.select("of.set_id", F.explode("of.shingles").alias("token"))
+    assert tokens.count() == 2
+    assert tokens._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
