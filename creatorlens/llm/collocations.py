@@ -2,16 +2,18 @@ r"""Phrases whose words belong together, mined exactly by Toivonen's method.
 
 A sample proposes the phrases that are probably frequent.  All texts are then
 searched for these and their negative border: the phrases of which every shorter
-part was proposed.  Hashes are counted first, which bounds the number of each, and
-then exactly the phrases that can be frequent.  A frequent phrase that the sample missed lies on the border,
+part was proposed.  A frequent phrase that the sample missed lies on the border,
 so it is found, and what only it makes possible is counted in a further pass, until
 nothing frequent is missing.  The sample decides how much work there is, never the
 result.
 
+A phrase is counted as its last word and the id of what precedes it.  That is itself
+a frequent phrase or word, so only frequent phrases are spelt out, once each.
+
 Texts are lower-cased (``A-Z``) and split into pieces at ``. , ; : ! ?`` and line
 ends; a phrase never crosses pieces.  Words are what spaces and tabs separate.  A
 text counts for its language; a missing one is ``und``.  Null texts have no words.
-Words are told apart by 64-bit hashes of themselves and their language.
+Words, with their language, and beginnings of phrases are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ SAMPLE_SHARE, SAMPLE_COUNT = 0.125, 2
 _BLOCK, _GATHERED = 1 << 18, 1 << 18
 #: Counted phrases that a task hands to Spark at once.
 _SENT = 1 << 16
-_IDS = [f"w{k}" for k in range(LONGEST)]
+_KEYS = ["size", "begin", "last"]
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -130,13 +132,15 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _eligible(ids: np.ndarray, piece: np.ndarray, words: np.ndarray, known: np.ndarray, longest: int):
-    """For each length from 2: phrase ids by first word, and where all shorter parts are known."""
+    """For each length from 2, by first word: ids of all but the last word and of the phrase, and
+    where all shorter parts are known."""
     phrase, part = ids, is_member(words, ids)
     for k in range(2, longest + 1):
         n = max(len(ids) - k + 1, 0)
-        phrase = _chain(phrase[:n], ids[k - 1 :])
+        begin = phrase[:n]
+        phrase = _chain(begin, ids[k - 1 :])
         counted = part[:n] & part[1 : n + 1] & (piece[:n] == piece[k - 1 :])
-        yield k, phrase, counted
+        yield k, begin, phrase, counted
         part = counted & is_member(known, phrase)
 
 
@@ -154,13 +158,13 @@ class Proposal:
     before: Broadcast | None = None
 
     def found(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Length, ids and places of the counted phrases in each block, with its words."""
+        """Of the counted phrases in each block: length, ids of beginning and last word, own ids."""
         for batch in batches:
             for ids, piece, *_ in _words(batch):
                 done = self.before and _eligible(ids, piece, self.words.value, self.before.value, self.longest)
-                for k, phrase, counted in _eligible(ids, piece, self.words.value, self.known.value, self.longest):
-                    at = np.flatnonzero(counted & ~next(done)[2] if done else counted)
-                    yield k, phrase[at], at, ids
+                for k, begin, phrase, counted in _eligible(ids, piece, self.words.value, self.known.value, self.longest):
+                    at = np.flatnonzero(counted & ~next(done)[3] if done else counted)
+                    yield k, begin[at], ids[at + k - 1], phrase[at]
 
 
 def bound_counts(texts: DataFrame, proposal: Proposal) -> DataFrame:
@@ -174,7 +178,7 @@ def bound_counts(texts: DataFrame, proposal: Proposal) -> DataFrame:
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["phrase", "n"])
 
-        for _, phrase, _, _ in proposal.found(batches):
+        for *_, phrase in proposal.found(batches):
             held.append(phrase)
             if sum(map(len, held)) > 4 * _GATHERED:
                 yield added_up()
@@ -215,70 +219,69 @@ def _added_up(found: Iterator[np.ndarray], gathered: int = _GATHERED) -> Iterato
         yield merged()
 
 
-def count_phrases(texts: DataFrame, proposal: Proposal, wanted: Broadcast) -> DataFrame:
-    """Exact occurrences of the proposed phrases whose ids are in ``wanted``.
+def count_phrases(texts: DataFrame, proposal: Proposal) -> DataFrame:
+    """Exact occurrences of the proposed phrases.
 
-    A phrase is given by the ids of its words, 0 for none.
+    A phrase is given by its ``size`` in words, the id of what it begins with and its last word's.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for k, phrase, at, ids in proposal.found(batches):
-            among = is_member(wanted.value, phrase)
-            at = at[among]
-            rows = np.zeros((len(at), LONGEST + 1), np.uint64)
-            rows[:, :k] = ids[at[:, None] + np.arange(k)]
-            rows[:, -1] = phrase[among]
-            yield rows
+        for k, begin, last, phrase in proposal.found(batches):
+            yield np.stack([np.full(len(phrase), k, np.uint64), begin, last, phrase], axis=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, n in _added_up(occurrences(batches)):
             for k in range(0, len(n), _SENT):
-                columns = [pa.array(rows[k : k + _SENT, c].view(np.int64)) for c in range(LONGEST)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n[k : k + _SENT])], [*_IDS, "n"])
+                columns = [pa.array(rows[k : k + _SENT, c].view(np.int64)) for c in range(len(_KEYS))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n[k : k + _SENT])], [*_KEYS, "n"])
 
-    found = texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*_IDS, "n"]))
-    return found.groupBy(*_IDS).agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*_KEYS, "n"]))
+    return found.groupBy(*_KEYS).agg(F.sum("n").alias("n"))
 
 
 def _phrase_ids(phrases: DataFrame) -> DataFrame:
     """Adds the id of each phrase, as tasks compute it."""
 
     @F.arrow_udf("long")
-    def chained(*columns: pa.Array) -> pa.Array:
-        ids = [c.to_numpy().view(np.uint64) for c in columns]
-        out = ids[0].copy()
-        for column in ids[1:]:
-            out = np.where(column == 0, out, _chain(out, column))
-        return pa.array(out.view(np.int64))
+    def chained(begin: pa.Array, last: pa.Array) -> pa.Array:
+        return pa.array(_chain(begin.to_numpy().view(np.uint64), last.to_numpy().view(np.uint64)).view(np.int64))
+
+    return phrases.withColumn("phrase", chained("begin", "last"))
 
-    return phrases.withColumn("phrase", chained(*_IDS))
+
+def _spelt_out(phrases: DataFrame, longest: int) -> DataFrame:
+    """The word ids ``p`` of each phrase, and ``n``; beginnings of phrases are phrases too."""
+    shorter = phrases.filter("size = 2").select("phrase", F.array("begin", "last").alias("p"), "n")
+    found = [shorter]
+    for k in range(3, longest + 1):
+        begins = shorter.select(F.col("phrase").alias("begin"), F.col("p").alias("first"))
+        longer = phrases.filter(F.col("size") == k).join(begins, "begin")
+        shorter = longer.select("phrase", F.concat("first", F.array("last")).alias("p"), "n")
+        found.append(shorter)
+    return reduce(DataFrame.union, found).select("p", "n")
 
 
 def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, longest: int, share: float) -> DataFrame:
-    """All phrases of 2 to ``longest`` words that occur at least ``least`` times, counted exactly."""
+    """All phrases of 2 to ``longest`` words that occur at least ``least`` times, counted exactly.
+
+    Returns their word ids ``p`` and count ``n``.
+    """
     share_with = texts.sparkSession.sparkContext.broadcast
     frequent = share_with(bitmap_of(words, "w0"))
     everything = share_with(np.full(1, np.iinfo(np.uint64).max, np.uint64))
-
-    def ids_from(counted: DataFrame, times: int) -> np.ndarray:
-        return bitmap_of(counted.filter(F.col("n") >= times), "phrase")
-
-    sampled = Proposal(longest - 1, frequent, everything)
-    proposed = ids_from(bound_counts(texts.sample(share, seed=7), sampled), SAMPLE_COUNT)
+    sampled = bound_counts(texts.sample(share, seed=7), Proposal(longest - 1, frequent, everything))
+    proposed = bitmap_of(sampled.filter(F.col("n") >= SAMPLE_COUNT), "phrase")
     proposal, found = Proposal(longest, frequent, share_with(proposed)), []
-    wanted = share_with(ids_from(bound_counts(texts, proposal), least))
     while True:
-        counted = count_phrases(texts, proposal, wanted).filter(F.col("n") >= least)
+        counted = count_phrases(texts, proposal).filter(F.col("n") >= least)
         found.append(stored(_phrase_ids(counted)))
         # Frequent phrases that were not proposed; what contains them is not counted yet.
-        extendable = found[-1].filter(F.col(_IDS[longest - 1]) == 0)
+        extendable = found[-1].filter(F.col("size") < longest)
         border = bitmap_of(extendable, "phrase") & ~proposed
         if not border.any():
-            return reduce(DataFrame.unionByName, found)
+            return stored(_spelt_out(reduce(DataFrame.unionByName, found), longest))
         proposed |= border
         proposal = Proposal(longest, frequent, share_with(proposed), before=proposal.known)
-        # What is left to count is little, so it needs no bound.
-        wanted = everything
 
 
 def collocations(
@@ -309,8 +312,7 @@ def collocations(
     total = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = counted.filter(F.col("n") >= least)
     phrases = frequent_phrases(texts, words, least, longest, sample_share)
-    ids = F.filter(F.array(*_IDS), lambda w: w != 0)
-    several = phrases.select(ids.alias("p"), F.col("n").alias("a"))
+    several = phrases.withColumnRenamed("n", "a")
     known = several.unionByName(words.select(F.array("w0").alias("p"), F.col("n").alias("a")))
 
     # A phrase within a longer one is also within one of just a word more, at least as often.

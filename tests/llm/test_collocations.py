@@ -82,3 +82,12 @@ def test_counts_are_handed_out_when_too_many_to_hold():
         for row, times in zip(rows.tolist(), n.tolist()):
             counts[tuple(row)] += times
     assert len(counts) == 120 and set(counts.values()) == {2}
+
+
+def test_texts_are_read_once_for_all_counts_that_the_sample_proposed(documents, monkeypatch):
+    docs, passes = documents(_texts(random.Random(6), 60), lang=["en"] * 60), []
+    read = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *a, **b: passes.append(a[1].__qualname__) or read(*a, **b))
+    assert collocations(docs, least=4, sample_share=1.0).count()
+    # Words, the sample, and the phrases that it proposed.
+    assert len(passes) == 3, passes
